@@ -169,28 +169,32 @@ def all_indicators(registry: DataFrame, context: DataFrame | None) -> DataFrame:
     return out
 
 
-def _narrow(df: DataFrame, matches: Column, partition: list[str] | None = None) -> DataFrame:
-    """Keep the matching rows if any row matches, else keep all rows."""
-    w = Window.partitionBy(*(partition or []))
-    any_match = F.max(F.coalesce(matches, F.lit(False)).cast("int")).over(w)
-    return df.where((any_match == 0) | F.coalesce(matches, F.lit(False)))
+def _narrow(df: DataFrame, matches: Column) -> DataFrame:
+    """Keep the matching rows if any row matches, else keep all rows.
+
+    "Any row matches" is a global aggregate evaluated once as a scalar
+    subquery (partial aggregation per task), so no step funnels the rows
+    into a single partition."""
+    hit = F.coalesce(matches, F.lit(False))
+    any_hit = df.agg(F.coalesce(F.max(hit.cast("int")), F.lit(0))).scalar()
+    return df.where((any_hit == 0) | hit)
 
 
 def select_series(context: DataFrame) -> DataFrame:
     """One comparable context series, narrowed step by step, each step only
     when some remaining row satisfies it: the preferred indicator (else the
-    smallest indicator code), a total breakdown, a percentage unit.
-
-    The "if any" tests are window aggregates over the candidate rows; at the
-    cube's size (one row per numeric cell) this is a single small shuffle.
-    """
+    smallest indicator code), a total breakdown, a percentage unit."""
     rows = context.where(F.col("source_id") == CUBE_SOURCE_ID)
     code = F.col("indicator_code")
-    w = Window.partitionBy()
-    has_preferred = F.max((F.upper(code) == PREFERRED_INDICATOR).cast("int")).over(w)
-    smallest = F.min(code).over(w)
+    preferred = F.upper(code) == PREFERRED_INDICATOR
+    choice = rows.agg(
+        F.struct(
+            F.coalesce(F.max(preferred.cast("int")), F.lit(0)).alias("has_preferred"),
+            F.min(code).alias("smallest"),
+        )
+    ).scalar()
     step1 = rows.where(
-        F.when(has_preferred == 1, F.upper(code) == PREFERRED_INDICATOR).otherwise(code == smallest)
+        F.when(choice["has_preferred"] == 1, preferred).otherwise(code == choice["smallest"])
     )
     step2 = _narrow(step1, F.upper("breakdown_code").isin(*TOTAL_BREAKDOWNS))
     step3 = _narrow(step2, F.upper("unit_code").startswith(PERCENT_UNIT_PREFIX))

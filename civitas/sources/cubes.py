@@ -50,7 +50,7 @@ transform(_idx, (x, i) -> struct(
            transform(sort_array(transform(map_entries(x.imap), e -> struct(e.value as p, e.key as c))),
                      y -> y.c)) as codes,
   coalesce(x.labels, map()) as labels,
-  element_at(_sizes, i + 1) as size,
+  try_element_at(_sizes, i + 1) as size,
   aggregate(slice(_sizes, i + 2, greatest(size(_sizes), 1)), cast(1 as bigint),
             (a, s) -> try_multiply(a, s)) as stride))
 """

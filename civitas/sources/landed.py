@@ -71,3 +71,7 @@ def table_scan(
             raise FileNotFoundError(path) from err
         raise
     return df
+
+
+# Reference SQL (DuckDB, landed tables as views): the acts exactly as landed.
+ACTS_AS_LANDED_SQL = "SELECT * FROM act_rows"

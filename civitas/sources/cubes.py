@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, functions as F
 from civitas import schemas
 from civitas.functions.parsing import DECIMAL_TEXT
 
+# The decimal pattern as a SQL string literal (SQL literals consume one level
+# of backslashes).
+_DECIMAL_SQL = DECIMAL_TEXT.replace("\\", "\\\\")
 # Variant scalar types that count as JSON numbers.
 _NUMERIC = "^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
 
@@ -94,7 +97,7 @@ CASE
   WHEN {entry} IS NULL OR is_variant_null({entry}) THEN NULL
   WHEN schema_of_variant({entry}) RLIKE '{_NUMERIC}' THEN try_variant_get({entry}, '$', 'double')
   WHEN schema_of_variant({entry}) = 'STRING'
-       AND trim(variant_get({entry}, '$', 'string')) RLIKE '{DECIMAL_TEXT}'
+       AND trim(variant_get({entry}, '$', 'string')) RLIKE '{_DECIMAL_SQL}'
     THEN try_cast(trim(variant_get({entry}, '$', 'string')) AS double)
   ELSE NULL
 END"""

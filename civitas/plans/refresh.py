@@ -65,7 +65,16 @@ def write_sorted(
 def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a table written by ``write_sorted(..., fmt='csv')``: quoted
     empty strings stay empty, unquoted empty fields are null."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    return (
+        spark.read.schema(schema)
+        .options(**CSV_OPTIONS)
+        .option("multiLine", "true")
+        .option("emptyValue", "")
+        # The parser reports an unquoted empty field as the null token; a
+        # token that never occurs keeps quoted "" (blank text) apart from it.
+        .option("nullValue", "\u0000")
+        .csv(path)
+    )
 
 
 def read_optional(spark: SparkSession, path: str) -> DataFrame | None:

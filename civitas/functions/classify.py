@@ -25,6 +25,27 @@ MIN_OBSERVATIONS = 30
 MIN_COVERAGE = 0.80
 
 
+def level_text(type_text: Column | str, name_text: Column | str) -> Column:
+    """The text the level rules read: non-null normalised type and name
+    joined by one space, lower-cased."""
+    return F.lower(F.concat_ws(" ", _col(type_text), _col(name_text)))
+
+
+def level_of_text(
+    text: Column | str, rules: Sequence[tuple[str, Sequence[str]]] = LEVEL_RULES
+) -> Column:
+    """Level from ``level_text``: ordered substring rules, first match wins."""
+    text = _col(text)
+    expr = F.when(text == "", F.lit(UNCLASSIFIED))
+    for level, keywords in rules:
+        cond = None
+        for kw in keywords:
+            hit = text.contains(kw)
+            cond = hit if cond is None else (cond | hit)
+        expr = expr.when(cond, F.lit(level))
+    return expr.otherwise(F.lit(OTHER_LEVEL))
+
+
 def territorial_level(
     authority_type: Column | str,
     authority_name: Column | str,
@@ -35,30 +56,23 @@ def territorial_level(
     The non-null ``normalize_text`` forms are joined with one space and
     lower-cased; empty text is ``non_classificato``, no match ``altro``.
     """
-    text = F.lower(
-        F.concat_ws(" ", normalize_text(authority_type), normalize_text(authority_name))
+    return level_of_text(
+        level_text(normalize_text(authority_type), normalize_text(authority_name)), rules
     )
-    expr = F.when(text == "", F.lit(UNCLASSIFIED))
-    for level, keywords in rules:
-        cond = None
-        for kw in keywords:
-            hit = text.contains(kw)
-            cond = hit if cond is None else (cond | hit)
-        expr = expr.when(cond, F.lit(level))
-    return expr.otherwise(F.lit(OTHER_LEVEL))
 
 
-def digital_address(mails: Sequence[Column], kinds: Sequence[Column]) -> Column:
+def digital_address(
+    mails: Sequence[Column], kinds: Sequence[Column], normalized: bool = False
+) -> Column:
     """Certified address among mail slots: the first slot with a non-blank
     mail whose kind contains ``pec`` in any case, else the first non-blank mail.
-    Pass ``F.lit(None)`` for absent slots."""
-    normalized = [normalize_text(m) for m in mails]
-    pec = [
-        F.coalesce(F.lower(normalize_text(k)).contains("pec"), F.lit(False))
-        for k in kinds
-    ]
-    certified = [F.when(p, m) for m, p in zip(normalized, pec)]
-    return F.coalesce(*certified, *normalized)
+    Pass ``F.lit(None)`` for absent slots, and ``normalized=True`` when mails
+    and kinds are already in ``normalize_text`` form."""
+    slots = list(mails) if normalized else [normalize_text(m) for m in mails]
+    kind_texts = list(kinds) if normalized else [normalize_text(k) for k in kinds]
+    pec = [F.coalesce(F.lower(k).contains("pec"), F.lit(False)) for k in kind_texts]
+    certified = [F.when(p, m) for m, p in zip(slots, pec)]
+    return F.coalesce(*certified, *slots)
 
 
 def sufficiency_flag(

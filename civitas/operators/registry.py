@@ -9,15 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from civitas import schemas
-from civitas.functions import (
-    digital_address,
-    normalize_code,
-    normalize_header,
-    normalize_text,
-    stable_id,
-    standardize_name,
-    territorial_level,
-)
+from civitas.functions import digital_address, normalize_header, normalize_text, stable_id
+from civitas.functions.classify import level_of_text, level_text
+from civitas.functions.text import standardize_text, strip_code, zero_fill
 
 REGISTRY_SOURCE_ID = "ipa_registry"
 MUNICIPALITY_WIDTH = 6
@@ -82,32 +76,49 @@ def clean_registry_columns(
 ) -> DataFrame:
     """The authorities columns plus ``extracted_at`` (when landed), one output
     row per input row.  Fails when one of the five required raw columns is
-    absent."""
+    absent.
+
+    The cleaning is staged as successive projections: each text field is
+    normalised once, and later stages read the normalised columns.  Catalyst
+    keeps the stages apart (a costly expression used more than once is not
+    inlined), so the Unicode regexes run once per field and row; the stages
+    still fuse into one whole-stage-codegen pipeline with no shuffle.
+    """
     df = normalize_registry_headers(raw)
     require_columns(df, schemas.RAW_REGISTRY_REQUIRED, "registry_rows")
-    code = normalize_code("codice_ipa")
-    std_name = standardize_name("denominazione_ente")
-    municipality = normalize_code("codice_comune_istat", municipality_width)
-    mails = [_opt(df, f"mail{i}") for i in range(1, schemas.MAIL_SLOTS + 1)]
-    kinds = [_opt(df, f"tipo_mail{i}") for i in range(1, schemas.MAIL_SLOTS + 1)]
-    staged = df.select(
+    slots = range(1, schemas.MAIL_SLOTS + 1)
+    texts = df.select(
         _opt(df, "drop_file").alias("drop_file"),
         _opt(df, "row_no").cast("bigint").alias("row_no"),
-        code.alias("authority_code"),
+        normalize_text("codice_ipa").alias("_code_text"),
         normalize_text("denominazione_ente").alias("authority_name_original"),
-        std_name.alias("authority_name_standardized"),
         normalize_text("tipologia").alias("authority_type"),
         F.col("tipologia").alias("authority_type_original"),
         _opt(df, "codice_fiscale_ente").alias("tax_code"),
-        territorial_level("tipologia", "denominazione_ente").alias("territorial_level"),
-        municipality.alias("municipality_code"),
+        normalize_text("codice_comune_istat").alias("_municipality_text"),
         normalize_text("sito_istituzionale").alias("website"),
-        digital_address(mails, kinds).alias("digital_address"),
+        *[normalize_text(_opt(df, f"mail{i}")).alias(f"_mail{i}") for i in slots],
+        *[normalize_text(_opt(df, f"tipo_mail{i}")).alias(f"_kind{i}") for i in slots],
         _opt(df, "data_aggiornamento").alias("source_updated_at"),
         _opt(df, "retrieved_at").cast("timestamp").alias("retrieved_at"),
         _opt(df, "extracted_at").cast("timestamp").alias("extracted_at"),
     )
-    return staged.select(
+    derived = texts.select(
+        "*",
+        strip_code("_code_text").alias("authority_code"),
+        standardize_text("authority_name_original").alias("authority_name_standardized"),
+        level_text("authority_type", "authority_name_original").alias("_level_text"),
+        strip_code("_municipality_text").alias("_municipality_stripped"),
+        digital_address(
+            [F.col(f"_mail{i}") for i in slots], [F.col(f"_kind{i}") for i in slots], normalized=True
+        ).alias("digital_address"),
+    )
+    coded = derived.select(
+        "*",
+        zero_fill("_municipality_stripped", municipality_width).alias("municipality_code"),
+        level_of_text("_level_text").alias("territorial_level"),
+    )
+    return coded.select(
         "drop_file",
         "row_no",
         stable_id(

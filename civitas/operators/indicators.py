@@ -169,36 +169,49 @@ def all_indicators(registry: DataFrame, context: DataFrame | None) -> DataFrame:
     return out
 
 
-def _narrow(df: DataFrame, matches: Column) -> DataFrame:
-    """Keep the matching rows if any row matches, else keep all rows.
-
-    "Any row matches" is a global aggregate evaluated once as a scalar
-    subquery (partial aggregation per task), so no step funnels the rows
-    into a single partition."""
-    hit = F.coalesce(matches, F.lit(False))
-    any_hit = df.agg(F.coalesce(F.max(hit.cast("int")), F.lit(0))).scalar()
-    return df.where((any_hit == 0) | hit)
-
-
 def select_series(context: DataFrame) -> DataFrame:
     """One comparable context series, narrowed step by step, each step only
     when some remaining row satisfies it: the preferred indicator (else the
-    smallest indicator code), a total breakdown, a percentage unit."""
+    smallest indicator code), a total breakdown, a percentage unit.
+
+    All three "if any" decisions come from one aggregate per indicator code
+    (a few rows), evaluated once as a scalar subquery; the rows are then
+    filtered in a single pass.
+    """
     rows = context.where(F.col("source_id") == CUBE_SOURCE_ID)
     code = F.col("indicator_code")
     preferred = F.upper(code) == PREFERRED_INDICATOR
-    choice = rows.agg(
+    total = F.coalesce(F.upper("breakdown_code").isin(*TOTAL_BREAKDOWNS), F.lit(False))
+    percent = F.coalesce(F.upper("unit_code").startswith(PERCENT_UNIT_PREFIX), F.lit(False))
+    per_code = rows.groupBy("indicator_code").agg(
+        F.count_if(total).alias("n_total"),
+        F.count_if(total & percent).alias("n_total_percent"),
+        F.count_if(percent).alias("n_percent"),
+    )
+    everything = Window.partitionBy()
+    per_code = per_code.select(
+        "*",
+        F.max(preferred.cast("int")).over(everything).alias("has_preferred"),
+        F.min(code).over(everything).alias("smallest"),
+    )
+    chosen = F.when(F.col("has_preferred") == 1, preferred).otherwise(code == F.col("smallest"))
+    decision = per_code.where(chosen).agg(
         F.struct(
-            F.coalesce(F.max(preferred.cast("int")), F.lit(0)).alias("has_preferred"),
-            F.min(code).alias("smallest"),
+            F.max("has_preferred").alias("has_preferred"),
+            F.max("smallest").alias("smallest"),
+            (F.sum("n_total") > 0).alias("use_total"),
+            F.sum("n_total_percent").alias("n_total_percent"),
+            F.sum("n_percent").alias("n_percent"),
         )
     ).scalar()
-    step1 = rows.where(
-        F.when(choice["has_preferred"] == 1, preferred).otherwise(code == choice["smallest"])
+    use_percent = F.when(
+        decision["use_total"], decision["n_total_percent"] > 0
+    ).otherwise(decision["n_percent"] > 0)
+    in_series = F.when(decision["has_preferred"] == 1, preferred).otherwise(
+        code == decision["smallest"]
     )
-    step2 = _narrow(step1, F.upper("breakdown_code").isin(*TOTAL_BREAKDOWNS))
-    step3 = _narrow(step2, F.upper("unit_code").startswith(PERCENT_UNIT_PREFIX))
-    return step3.select(
+    keep = in_series & (~decision["use_total"] | total) & (~use_percent | percent)
+    return rows.where(F.coalesce(keep, F.lit(False))).select(
         "doc_id", "cell", "indicator_id", "indicator_code", "breakdown_code", "unit_code",
         "territorial_code", "reference_period", "value",
     )

@@ -113,26 +113,39 @@ CASE
 END"""
 
 
-_STATUS_ENTRY = "coalesce(try_element_at(_slist, cast(cell + 1 AS int)), try_element_at(_smap, cast(cell AS string)))"
-_VALUE_ENTRY = "coalesce(try_element_at(_vlist, cast(cell + 1 AS int)), try_element_at(_vmap, cast(cell AS string)))"
+def _status_at(cell: str) -> str:
+    return f"coalesce(try_element_at(_slist, cast({cell} + 1 AS int)), try_element_at(_smap, cast({cell} AS string)))"
 
 
-def _coordinates(cells: DataFrame) -> DataFrame:
-    """Codes and labels of the output dimensions for each cell."""
-    cols = []
-    for d in schemas.CUBE_DIMENSIONS:
-        dim = f"try_element_at(filter(_dimensions, x -> x.name = '{d}'), 1)"
-        code = (
-            f"try_element_at({dim}.codes, "
-            f"cast(pmod(cell div {dim}.stride, {dim}.size) AS int) + 1)"
-        )
-        cols.append(F.expr(code).alias(d))
-    staged = cells.select("*", *cols)
-    labels = []
+def _value_at(cell: str) -> str:
+    return f"coalesce(try_element_at(_vlist, cast({cell} + 1 AS int)), try_element_at(_vmap, cast({cell} AS string)))"
+
+
+def _cell_struct(cell: str, value_entry: str) -> str:
+    """SQL struct of one output cell: codes, labels, value and status.  It is
+    built inside the document's own row (higher-order functions over the
+    document's arrays), so no per-cell row ever carries the whole document."""
+    fields = [f"{cell} AS cell"]
     for d in schemas.CUBE_DIMENSIONS:
-        dim = f"try_element_at(filter(_dimensions, x -> x.name = '{d}'), 1)"
-        labels.append(F.expr(f"coalesce(try_element_at({dim}.labels, {d}), {d})").alias(d + "_label"))
-    return staged.select("*", *labels)
+        dim = f"_out.{d}"
+        code = f"try_element_at({dim}.codes, cast(pmod({cell} div {dim}.stride, {dim}.size) AS int) + 1)"
+        fields.append(f"{code} AS {d}")
+        fields.append(f"coalesce(try_element_at({dim}.labels, {code}), {code}) AS {d}_label")
+    fields.append(f"{_value_of(value_entry)} AS value")
+    fields.append(f"{_status_of(_status_at(cell))} AS status")
+    return "struct(" + ", ".join(fields) + ")"
+
+
+def _with_output_dimensions(valid: DataFrame) -> DataFrame:
+    """One struct per output dimension (codes, labels, size, stride), looked
+    up once per document instead of once per cell."""
+    out = F.struct(
+        *[
+            F.expr(f"try_element_at(filter(_dimensions, x -> x.name = '{d}'), 1)").alias(d)
+            for d in schemas.CUBE_DIMENSIONS
+        ]
+    )
+    return valid.withColumn("_out", out)
 
 
 def _long_columns(df: DataFrame) -> DataFrame:
@@ -144,44 +157,36 @@ def cube_to_long(docs: DataFrame) -> DataFrame:
     labels (falling back to codes), value and status.  Dense lists and sparse
     maps of the same cube give the same rows; entries beyond the cube are
     ignored."""
-    valid = _decoded(docs).where(F.col("error").isNull() & (F.col("_cells") > 0))
-    cells = valid.select(
-        "*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_cells") - 1)).alias("cell")
+    valid = _with_output_dimensions(
+        _decoded(docs).where(F.col("error").isNull() & (F.col("_cells") > 0))
     )
-    cells = cells.select(
-        "*",
-        F.expr(_value_of(_VALUE_ENTRY)).alias("value"),
-        F.expr(_status_of(_STATUS_ENTRY)).alias("status"),
+    cells = F.expr(
+        f"transform(sequence(cast(0 AS bigint), _cells - 1), c -> {_cell_struct('c', _value_at('c'))})"
     )
-    return _long_columns(_coordinates(cells))
+    return _long_columns(valid.select("doc_id", F.inline(cells)))
 
 
 def cube_observations(docs: DataFrame) -> DataFrame:
     """Cells that hold a numeric value.
 
-    Only the stored entries of ``value`` are exploded (list positions or map
+    Only the stored entries of ``value`` are visited (list positions, or map
     keys that are canonical cell numbers inside the cube), so a sparse cube
     never expands to its dense size.
     """
-    valid = _decoded(docs).where(F.col("error").isNull() & F.col("_cells").isNotNull())
-    stored = F.expr(
-        """coalesce(
-             transform(_vlist, (x, i) -> struct(cast(i AS string) AS k, x AS x)),
-             transform(map_entries(_vmap), e -> struct(e.key AS k, e.value AS x)))"""
+    valid = _with_output_dimensions(
+        _decoded(docs).where(F.col("error").isNull() & F.col("_cells").isNotNull())
     )
-    entries = valid.select("*", F.explode(stored).alias("_e"))
-    entries = entries.select(
-        "*", F.col("_e.k").try_cast("bigint").alias("cell")
-    ).where(
-        (F.col("cell").cast("string") == F.col("_e.k"))
-        & (F.col("cell") >= 0)
-        & (F.col("cell") < F.col("_cells"))
+    keep = (
+        "e -> e.c IS NOT NULL AND e.c >= 0 AND e.c < _cells"
+        " AND (e.k IS NULL OR cast(e.c AS string) = e.k)"
     )
-    values = entries.select("*", F.expr(_value_of("_e.x")).alias("value")).where(
-        F.col("value").isNotNull()
+    list_entries = "transform(_vlist, (x, i) -> struct(cast(i AS bigint) AS c, x AS x, cast(NULL AS string) AS k))"
+    map_entries = "transform(map_entries(_vmap), e -> struct(try_cast(e.key AS bigint) AS c, e.value AS x, e.key AS k))"
+    entries = f"filter(coalesce({list_entries}, {map_entries}), {keep})"
+    cells = F.expr(
+        f"filter(transform({entries}, e -> {_cell_struct('e.c', 'e.x')}), r -> r.value IS NOT NULL)"
     )
-    values = values.select("*", F.expr(_status_of(_STATUS_ENTRY)).alias("status"))
-    return _long_columns(_coordinates(values))
+    return _long_columns(valid.select("doc_id", F.inline(cells)))
 
 
 def cube_labels(docs: DataFrame) -> DataFrame:

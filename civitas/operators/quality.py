@@ -238,6 +238,111 @@ def dataset_exists_check(spark: SparkSession, datasets: Mapping[str, DataFrame |
     return out
 
 
+def dataset_checks(
+    df: DataFrame,
+    dataset: str,
+    required: Sequence[str],
+    keys: Sequence[str],
+    missing: Sequence[str] = (),
+    ranges: Sequence[RangeRule] = (),
+    allowed: Sequence[AllowedRule] = (),
+    warn_share: float = MISSING_WARN_SHARE,
+) -> DataFrame:
+    """Every standard check of one present dataset in a single pass:
+    ``file_exists``, ``required_columns``, ``duplicate_keys`` and the
+    missing-value, range and allowed-value checks.
+
+    Rows are grouped by the key (nulls equal) with per-row check counts
+    aggregated map-side; a second, tiny aggregate over the groups yields the
+    row total, the rows in duplicate-key groups and every check count.
+    """
+    present = set(df.columns)
+    key_cols = [k for k in keys if k in present]
+    counts = {}
+    for i, col in enumerate(missing):
+        if col in present:
+            counts[f"_m{i}"] = _is_missing(df, col)
+    for i, rule in enumerate(ranges):
+        if rule.column in present:
+            v = _as_number(df, rule.column)
+            bad = F.lit(False)
+            if rule.minimum is not None:
+                bad = bad | (v < rule.minimum)
+            if rule.maximum is not None:
+                bad = bad | (v > rule.maximum)
+            counts[f"_r{i}"] = F.coalesce(bad, F.lit(False))
+    for i, rule in enumerate(allowed):
+        if rule.column in present:
+            counts[f"_a{i}"] = ~F.coalesce(F.col(rule.column).isin(*rule.allowed), F.lit(False))
+    per_row = [F.count(F.lit(1)).alias("_n")] + [F.count_if(c).alias(n) for n, c in counts.items()]
+    grouped = df.groupBy(*key_cols).agg(*per_row) if key_cols else df.agg(*per_row)
+    totals = grouped.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("_rows"),
+        F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("_dups"),
+        *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in counts],
+    )
+    rows = F.col("_rows")
+    missing_cols = [c for c in required if c not in present]
+    entries = [
+        _entry("file_exists", dataset, F.lit("pass"), F.lit(0), rows, "Dataset found."),
+        _entry(
+            "required_columns", dataset, F.lit("fail" if missing_cols else "pass"),
+            F.lit(len(missing_cols)), F.lit(len(required)),
+            ("Missing columns: " + ", ".join(missing_cols)) if missing_cols else "All required columns present.",
+        ),
+    ]
+    if key_cols:
+        entries.append(_entry(
+            "duplicate_keys", dataset,
+            F.when(F.col("_dups") > 0, F.lit("fail")).otherwise(F.lit("pass")),
+            F.col("_dups"), rows, "Rows sharing key (" + ", ".join(key_cols) + ") with another row.",
+        ))
+    else:
+        entries.append(_entry("duplicate_keys", dataset, F.lit("fail"), F.lit(1), F.lit(1),
+                              "Key columns absent: " + ", ".join(keys)))
+    for i, col in enumerate(missing):
+        if col not in present:
+            entries.append(_entry(f"missing_{col}", dataset, F.lit("fail"), F.lit(1), F.lit(1), f"Column absent: {col}."))
+            continue
+        share = safe_share(F.col(f"_m{i}"), rows)
+        status = F.when(share > warn_share, F.lit("warn")).otherwise(F.lit("pass"))
+        entries.append(_entry(f"missing_{col}", dataset, status, F.col(f"_m{i}"), rows,
+                              f"Missing share compared with {warn_share:.0%}."))
+    for i, rule in enumerate(ranges):
+        name = f"range_{rule.column}"
+        if rule.column not in present:
+            entries.append(_entry(name, dataset, F.lit("fail"), F.lit(1), F.lit(1), f"Column absent: {rule.column}."))
+            continue
+        affected = F.col(f"_r{i}")
+        entries.append(_entry(name, dataset, F.when(affected > 0, F.lit("fail")).otherwise(F.lit("pass")),
+                              affected, rows, f"Bounds checked: min={rule.minimum}, max={rule.maximum}."))
+    for i, rule in enumerate(allowed):
+        if rule.column in present:
+            affected = F.col(f"_a{i}")
+            entries.append(_entry(rule.check_name, dataset,
+                                  F.when(affected > 0, F.lit("fail")).otherwise(F.lit("pass")),
+                                  affected, rows, "Values outside: " + ", ".join(rule.allowed) + "."))
+    return _finish(totals.select(F.inline(F.array(*entries))))
+
+
+# The standard suite: dataset -> (required columns, keys, extra checks).
+STANDARD_SUITE = {
+    "source_inventory": (schemas.INVENTORY_COLUMNS, {
+        "allowed": [AllowedRule("status", schemas.ALLOWED_SOURCE_STATUSES, "valid_source_status")],
+    }),
+    "authorities": (schemas.AUTHORITY_REQUIRED, {
+        "missing": ["source_url", "municipality_code", "website"],
+    }),
+    "bureaucracy_indicators": (schemas.INDICATOR_REQUIRED, {
+        "missing": ["value"],
+        "ranges": [RangeRule("observation_count", minimum=0)],
+    }),
+    "territorial_comparisons": (schemas.COMPARISON_REQUIRED, {
+        "ranges": [RangeRule("coverage_rate", 0, 1), RangeRule("observation_count", minimum=0)],
+    }),
+}
+
+
 def quality_report(
     spark: SparkSession,
     source_inventory: DataFrame | None,
@@ -249,42 +354,21 @@ def quality_report(
     present): existence, contract columns and duplicate keys for each, plus
     source statuses, missing authority fields, missing indicator values and
     the ranges of observation counts and coverage.  An absent dataset gets
-    only its ``file_exists`` row; a failing check never stops the others."""
-    parts = [
-        dataset_exists_check(
-            spark,
-            {
-                "source_inventory": source_inventory,
-                "authorities": authorities,
-                "bureaucracy_indicators": indicators,
-                "territorial_comparisons": comparisons,
-            },
-        )
-    ]
-    suites = [
-        ("source_inventory", source_inventory, schemas.INVENTORY_COLUMNS, {
-            "allowed": [AllowedRule("status", schemas.ALLOWED_SOURCE_STATUSES, "valid_source_status")],
-        }),
-        ("authorities", authorities, schemas.AUTHORITY_REQUIRED, {
-            "missing": ["source_url", "municipality_code", "website"],
-        }),
-        ("bureaucracy_indicators", indicators, schemas.INDICATOR_REQUIRED, {
-            "missing": ["value"],
-            "ranges": [RangeRule("observation_count", minimum=0)],
-        }),
-        ("territorial_comparisons", comparisons, schemas.COMPARISON_REQUIRED, {
-            "ranges": [RangeRule("coverage_rate", 0, 1), RangeRule("observation_count", minimum=0)],
-        }),
-    ]
-    for name, df, required, rules in suites:
+    only its ``file_exists`` row; a failing check never stops the others.
+    Each present dataset is read once."""
+    tables = {
+        "source_inventory": source_inventory,
+        "authorities": authorities,
+        "bureaucracy_indicators": indicators,
+        "territorial_comparisons": comparisons,
+    }
+    absent = [("file_exists", n, "fail", 1, 1, "Dataset not found.") for n, df in tables.items() if df is None]
+    out = literal_checks(spark, absent)
+    for name, df in tables.items():
         if df is None:
             continue
-        parts.append(required_columns_check(spark, df.columns, name, required))
-        parts.append(duplicate_keys_check(df, name, schemas.TABLE_KEYS[name]))
-        parts.append(table_checks(df, name, **rules))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        required, rules = STANDARD_SUITE[name]
+        out = out.unionByName(dataset_checks(df, name, required, schemas.TABLE_KEYS[name], **rules))
     return out
 
 

@@ -72,7 +72,12 @@ END
 
 
 def _decoded(docs: DataFrame) -> DataFrame:
-    """Documents with their parsed header, dimensions and validation error."""
+    """Documents with their parsed header, dimensions and validation error.
+
+    Callers never filter on these derived columns: Catalyst would push such a
+    filter below the projections and re-derive every header field from the
+    raw payload inside it.  Invalid documents are skipped by generating no
+    rows for them instead."""
     staged = docs.select("doc_id", F.expr(_HEADER["_v"]).alias("_v"))
     staged = staged.select("doc_id", *[F.expr(e).alias(k) for k, e in _PARTS.items()])
     staged = staged.withColumn("_idx", F.expr(_INDEXES))
@@ -157,13 +162,12 @@ def cube_to_long(docs: DataFrame) -> DataFrame:
     labels (falling back to codes), value and status.  Dense lists and sparse
     maps of the same cube give the same rows; entries beyond the cube are
     ignored."""
-    valid = _with_output_dimensions(
-        _decoded(docs).where(F.col("error").isNull() & (F.col("_cells") > 0))
-    )
+    decoded = _with_output_dimensions(_decoded(docs))
     cells = F.expr(
-        f"transform(sequence(cast(0 AS bigint), _cells - 1), c -> {_cell_struct('c', _value_at('c'))})"
+        "CASE WHEN error IS NULL AND _cells > 0 THEN "
+        f"transform(sequence(cast(0 AS bigint), _cells - 1), c -> {_cell_struct('c', _value_at('c'))}) END"
     )
-    return _long_columns(valid.select("doc_id", F.inline(cells)))
+    return _long_columns(decoded.select("doc_id", F.inline(cells)))
 
 
 def cube_observations(docs: DataFrame) -> DataFrame:
@@ -173,9 +177,7 @@ def cube_observations(docs: DataFrame) -> DataFrame:
     keys that are canonical cell numbers inside the cube), so a sparse cube
     never expands to its dense size.
     """
-    valid = _with_output_dimensions(
-        _decoded(docs).where(F.col("error").isNull() & F.col("_cells").isNotNull())
-    )
+    decoded = _with_output_dimensions(_decoded(docs))
     keep = (
         "e -> e.c IS NOT NULL AND e.c >= 0 AND e.c < _cells"
         " AND (e.k IS NULL OR cast(e.c AS string) = e.k)"
@@ -184,16 +186,18 @@ def cube_observations(docs: DataFrame) -> DataFrame:
     map_entries = "transform(map_entries(_vmap), e -> struct(try_cast(e.key AS bigint) AS c, e.value AS x, e.key AS k))"
     entries = f"filter(coalesce({list_entries}, {map_entries}), {keep})"
     cells = F.expr(
-        f"filter(transform({entries}, e -> {_cell_struct('e.c', 'e.x')}), r -> r.value IS NOT NULL)"
+        "CASE WHEN error IS NULL AND _cells IS NOT NULL THEN "
+        f"filter(transform({entries}, e -> {_cell_struct('e.c', 'e.x')}), r -> r.value IS NOT NULL) END"
     )
-    return _long_columns(valid.select("doc_id", F.inline(cells)))
+    return _long_columns(decoded.select("doc_id", F.inline(cells)))
 
 
 def cube_labels(docs: DataFrame) -> DataFrame:
     """Label of every category code of every dimension of valid documents
     (all dimensions named in ``id``), with its 0-based position."""
-    valid = _decoded(docs).where(F.col("error").isNull())
-    dims = valid.select("doc_id", F.explode("_dimensions").alias("d"))
+    dims = _decoded(docs).select(
+        "doc_id", F.explode(F.when(F.col("error").isNull(), F.col("_dimensions"))).alias("d")
+    )
     codes = dims.select(
         "doc_id",
         F.col("d.name").alias("dimension"),
@@ -211,4 +215,5 @@ def cube_labels(docs: DataFrame) -> DataFrame:
 
 def quarantine(docs: DataFrame) -> DataFrame:
     """Rejected documents with their error."""
-    return cube_validate(docs).where(~F.col("valid")).select("doc_id", "error")
+    rejected = F.when(F.col("error").isNotNull(), F.array(F.struct(F.col("error").alias("error"))))
+    return _decoded(docs).select("doc_id", F.inline(rejected))

@@ -35,32 +35,53 @@ TOTAL_BREAKDOWNS = ("IND_TOTAL", "TOTAL")
 PERCENT_UNIT_PREFIX = "PC"
 
 
+def _group_counts(name: Column, rows: Column, web: Column, dig: Column) -> Column:
+    return F.struct(
+        name.alias("group"), rows.alias("rows"), web.alias("with_website"),
+        dig.alias("with_digital_address"),
+    )
+
+
 def registry_indicators(authorities: DataFrame) -> DataFrame:
     """National count, website share and digital-address share of public
     bodies for the total and for each body type (null type shown as
     ``Tipologia non disponibile``), three long rows per group.
 
-    One hash aggregate by type; the total is the sum of the per-type rows,
-    taken from the same (reused) exchange.  Empty input gives no rows.
+    One hash aggregate by type; the total comes from the per-type rows, so
+    the facts are read once.  Empty input gives no rows.
     """
     per_type = authorities.groupBy("authority_type").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("website").alias("with_website"),
         F.count("digital_address").alias("with_digital_address"),
     )
-    by_type = per_type.select(
-        F.coalesce("authority_type", F.lit(UNKNOWN_TYPE)).alias("group"),
-        "rows",
-        "with_website",
-        "with_digital_address",
+    # The total is the sum of the per-type rows, taken from a window over
+    # this small aggregate (one row per body type), and emitted once.
+    everything = Window.partitionBy()
+    first = F.row_number().over(Window.orderBy(F.asc_nulls_first("authority_type"))) == 1
+    counted = per_type.select(
+        "*",
+        F.sum("rows").over(everything).alias("_t_rows"),
+        F.sum("with_website").over(everything).alias("_t_web"),
+        F.sum("with_digital_address").over(everything).alias("_t_dig"),
+        first.alias("_first"),
+    )
+    groups = counted.select(
+        F.inline(
+            F.array_compact(
+                F.array(
+                    F.when(
+                        F.col("_first"),
+                        _group_counts(F.lit(TOTAL_GROUP), F.col("_t_rows"), F.col("_t_web"), F.col("_t_dig")),
+                    ),
+                    _group_counts(
+                        F.coalesce("authority_type", F.lit(UNKNOWN_TYPE)), F.col("rows"),
+                        F.col("with_website"), F.col("with_digital_address"),
+                    ),
+                )
+            )
+        )
     )
-    total = per_type.agg(
-        F.lit(TOTAL_GROUP).alias("group"),
-        F.sum("rows").alias("rows"),
-        F.sum("with_website").alias("with_website"),
-        F.sum("with_digital_address").alias("with_digital_address"),
-    ).where(F.col("rows") > 0)
-    groups = total.unionByName(by_type)
     meta = registry_meta(authorities)
     period = meta["reference_period"]
     values = {

@@ -31,7 +31,7 @@ from civitas.operators import registry as reg
 from civitas.operators import territory as ter
 from civitas.operators.procedures import clean_procedures, conform_procedures
 from civitas.plans import refresh
-from civitas.session import work_dir
+from civitas.session import cut_lineage, work_dir
 from civitas.sources import cubes
 from civitas.sources.landed import landed_path, read_landed, table_scan as scan_table
 
@@ -685,13 +685,16 @@ def check_dataset_exists(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, landed_dir: str) -> DataFrame:
     """The standard 20-check audit of the four published tables, computed
-    from the landed inputs."""
+    from the landed inputs.  The authorities are cleaned once and
+    checkpointed to the shared folder; indicators and comparisons are derived
+    from that copy."""
+    auth = cut_lineage(authorities(spark, landed_dir))
     return quality.quality_report(
         spark,
         source_inventory(spark, landed_dir),
-        authorities(spark, landed_dir),
-        all_indicators(spark, landed_dir),
-        regional_comparisons(spark, landed_dir),
+        auth,
+        ind.all_indicators(ind.registry_indicators(auth), context(spark, landed_dir).drop("doc_id", "cell")),
+        ter.regional_comparisons(auth, regions(spark, landed_dir)),
     )
 
 

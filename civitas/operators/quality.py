@@ -86,12 +86,6 @@ def required_columns_listing(columns: Sequence[str], dataset: str, required: Seq
     return [(dataset, c, i, c in present) for i, c in enumerate(required, start=1)]
 
 
-def dataset_exists_rows(name: str, row_count: Column | None) -> Column:
-    if row_count is None:
-        return _entry("file_exists", name, F.lit("fail"), F.lit(1), F.lit(1), "Dataset not found.")
-    return _entry("file_exists", name, F.lit("pass"), F.lit(0), row_count, "Dataset found.")
-
-
 def duplicate_keys_check(df: DataFrame, dataset: str, keys: Sequence[str]) -> DataFrame:
     """Rows in a key group of two or more (all members), nulls equal.
 

@@ -159,16 +159,6 @@ def clean_registry(
     )
 
 
-def with_region_names(authorities: DataFrame, regions: DataFrame) -> DataFrame:
-    """Left-join the region name onto each row (null for invalid regions).
-
-    ``regions`` is a lookup keyed by a two-character code, so it holds at most
-    a few hundred rows and is broadcast; the fact side is never shuffled.
-    """
-    lookup = regions.select("region_code", "region_name")
-    return authorities.join(F.broadcast(lookup), "region_code", "left")
-
-
 def region_lookup(authorities: DataFrame, regions: DataFrame) -> DataFrame:
     """Rows located in a listed region, with the region's name attached."""
     lookup = regions.select("region_code", "region_name")

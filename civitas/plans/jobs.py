@@ -253,9 +253,31 @@ def registry_upsert(spark: SparkSession, landed_dir: str, state_dir: str | None
     return upsert_authorities(spark, authorities_with_extract(spark, landed_dir), state, batch_id=0)
 
 
-def registry_history(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Dated version history of each body across drops."""
-    return hist.registry_history(authorities_with_extract(spark, landed_dir))
+def registry_history(spark: SparkSession, landed_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge the landed drops into the history kept under ``state_dir`` and
+    return the dated versions.  The state holds one observation per drop and
+    code, so merging a late drop splits or closes versions exactly; merging
+    the same drops again changes nothing."""
+    from civitas.streaming import state
+
+    root = _out(spark, "registry_history", state_dir)
+    observations_dir = f"{root}/observations"
+    known = state.committed_versions(spark, observations_dir)
+    previous = state.read_latest(spark, observations_dir)
+    clean = authorities_with_extract(spark, landed_dir)
+    merged = (
+        hist.drop_observations(clean)
+        if previous is None
+        else hist.merge_history(previous, clean)
+    )
+    version = (known[-1] + 1) if known else 0
+    state.overwrite_version(merged, observations_dir, version)
+    history_path = f"{root}/history/v={version:012d}"
+    refresh.write_sorted(
+        hist.versions(spark.read.parquet(state.version_path(observations_dir, version))),
+        history_path, ["authority_code", "valid_from"],
+    )
+    return spark.read.parquet(history_path)
 
 
 def registry_drift(spark: SparkSession, landed_dir: str) -> DataFrame:

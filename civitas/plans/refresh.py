@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from civitas import schemas
 from civitas.operators import catalog as cat
-from civitas.operators import history, indicators as ind, legal, quality, territory
+from civitas.operators import indicators as ind, legal, quality, territory
 from civitas.operators.procedures import conform_procedures
 from civitas.operators.registry import (
     MissingColumnsError,

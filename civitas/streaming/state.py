@@ -97,13 +97,6 @@ def current_table(spark: SparkSession, state_dir: str) -> DataFrame:
     return latest.drop("extracted_at")
 
 
-def quarantined_rows(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{state_dir}/quarantine").drop("batch")
-    except Exception:
-        return None
-
-
 def overwrite_version(df: DataFrame, table_dir: str, version: int) -> None:
     """Write ``df`` as version ``version`` (idempotent for a replayed batch)."""
     df.write.mode("overwrite").parquet(version_path(table_dir, version))

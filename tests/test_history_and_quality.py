@@ -199,3 +199,22 @@ def test_late_drops_detects_overtaking(spark):
     df = spark.createDataFrame(rows, "drop_file string, extracted_at timestamp, retrieved_at timestamp")
     got = {r.drop_file: (r.overtaken_by, r.lag_days) for r in history.late_drops(df).collect()}
     assert got == {"a": (1, pytest.approx(30.0))}
+
+
+def test_history_merge_in_parts_equals_one_pass(spark, sf001, tmp_path):
+    from civitas.streaming import state
+
+    clean = jobs.authorities_with_extract(spark, sf001)
+    drops = sorted(r.drop_file for r in clean.select("drop_file").distinct().collect())
+    late, early = drops[len(drops) // 2:], drops[: len(drops) // 2]
+    obs = history.drop_observations(clean.where(F.col("drop_file").isin(late)))
+    obs = history.merge_history(obs, clean.where(F.col("drop_file").isin(early)))
+    obs = history.merge_history(obs, clean)
+    parts = history.versions(obs)
+    whole = history.registry_history(clean)
+    assert sorted(map(tuple, parts.collect())) == sorted(map(tuple, whole.collect()))
+    root = str(tmp_path / "hist")
+    first = jobs.registry_history(spark, sf001, root).count()
+    again = jobs.registry_history(spark, sf001, root)
+    assert again.count() == first == whole.count()
+    assert state.committed_versions(spark, f"{root}/observations") == [0, 1]

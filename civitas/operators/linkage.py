@@ -73,7 +73,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def body_link_groups(authorities: DataFrame) -> DataFrame:
     """Codes in a component of two or more codes, with the component's
     smallest code as ``group_id`` and its size."""
-    components = connected_components(link_edges(authorities))
+    # The edges are read in every round: materialise them once.
+    components = connected_components(cut_lineage(link_edges(authorities)))
     sizes = components.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return components.join(sizes, "group_id").where(F.col("group_size") >= 2).select(
         "authority_code", "group_id", F.col("group_size").cast("bigint")

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructField, StructType
 
 from civitas import schemas
 from civitas.operators import history as hist
+from civitas.session import cut_lineage
 
 VERSION_PREFIX = "v="
 
@@ -80,6 +81,8 @@ def upsert_authorities(
     else:
         current = spark.read.schema(_CURRENT_STATE).parquet(version_path(current_dir, prev))
         ledger = spark.read.schema(_LEDGER).parquet(version_path(ledger_dir, prev))
+    # The batch feeds the quarantine, the ledger and the merge: clean it once.
+    batch_clean = cut_lineage(batch_clean)
     _, unkeyed = hist.split_unkeyed(batch_clean)
     unkeyed.write.mode("overwrite").parquet(f"{state_dir}/quarantine/batch={batch_id:012d}")
     new_current, new_ledger = hist.merge_current(current, ledger, batch_clean)

@@ -9,8 +9,6 @@ from civitas.plans import jobs
 
 import brute
 
-CONTENT = slice(0, 5)
-
 
 def _clean_rows(landed):
     url = next(r["official_url"] for r in pq.read_table(f"{landed}/source_catalog.parquet").to_pylist()

@@ -18,14 +18,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder is created and registered as the checkpoint directory.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None  # a Spark Connect session: the setting is the only source
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="civitas-ckpt-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
-        spark.sparkContext.setCheckpointDir(root)
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        if context is not None:
+            context.setCheckpointDir(root)
+        else:
+            spark.conf.set("spark.checkpoint.dir", root)
+    elif context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

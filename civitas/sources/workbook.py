@@ -12,6 +12,7 @@ import io
 import posixpath
 import re
 import zipfile
+from urllib.parse import urlparse
 from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree
 
@@ -113,7 +114,7 @@ def read_workbooks(spark: SparkSession, root: str, columns: Sequence[str]) -> Da
     )
     if files.select("path").isEmpty():
         raise EmptyWorkbookError(f"no workbooks under {root}")
-    prefix = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root).toUri().getPath().rstrip("/") + "/"
+    prefix = (urlparse(root).path or root).rstrip("/") + "/"
     names = list(columns)
     schema = workbook_schema(names)
 

@@ -81,8 +81,9 @@ def clean_registry_columns(
     The cleaning is staged as successive projections: each text field is
     normalised once, and later stages read the normalised columns.  Catalyst
     keeps the stages apart (a costly expression used more than once is not
-    inlined), so the Unicode regexes run once per field and row; the stages
-    still fuse into one whole-stage-codegen pipeline with no shuffle.
+    inlined), so the Unicode regexes run once per field and row.  All stages
+    run in the scan's tasks, with no shuffle; the first one (it holds the ICU
+    call) is evaluated without code generation.
     """
     df = normalize_registry_headers(raw)
     require_columns(df, schemas.RAW_REGISTRY_REQUIRED, "registry_rows")

@@ -41,6 +41,7 @@ def test_dense_and_sparse_agree(spark):
     assert sorted(r.cell for r in obs.collect()) == [0, 2, 3]
 
 
+# Made-up malformed documents, one per validation error.
 @pytest.mark.parametrize(
     "payload,error",
     [

@@ -11,15 +11,21 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import sys
 import zipfile
 from urllib.parse import urlparse
 from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+# Tasks receive this module's functions by value, so executors need not have
+# the package installed to parse workbooks.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _NS = {
     "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
     "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",

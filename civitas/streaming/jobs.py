@@ -4,9 +4,9 @@ jobs.
 Each job reads a folder of landed files as a stream (file source, so files
 that arrive later are picked up by the next trigger), keeps its progress in
 a checkpoint folder, and writes results that are exactly-once under
-restarts: either through Spark's file sink, through a stateful aggregation
-whose complete result is rewritten per epoch, or through ``foreachBatch``
-writes keyed by the epoch id (a replayed epoch overwrites its own output).
+restarts: Spark's file sink, stateful aggregations (state store) whose
+updates are written per epoch, or ``foreachBatch`` writes keyed by the epoch
+id (a replayed epoch overwrites its own output).
 
 ``run`` drives a query with an ``availableNow`` trigger: it processes what
 has landed, in batches of at most ``max_files_per_trigger`` files, and stops.
@@ -68,19 +68,78 @@ def registry_stream_upsert(
 ) -> DataFrame:
     """Apply registry rows as they land to the current authorities table.
 
-    Every micro-batch is cleaned and merged into a new version of the state
-    (see ``civitas.streaming.state``); rows without a code are quarantined.
-    The result after all rows equals the batch upsert over the whole table,
-    whatever the batch split, arrival order or restarts.
+    A stateful streaming aggregation keyed by authority code keeps, in the
+    state store, each code's newest row (greatest extract time, then landing
+    time, drop file and row), its first extract time and the set of drops
+    listing it.  In update mode every micro-batch emits only the codes it
+    touched, written as that epoch's folder of updates (a replayed epoch
+    rewrites its own folder); the current table is the latest update of each
+    code.  Work per batch grows with the batch, not with the table.  Rows
+    without a code go to a quarantine through the exactly-once file sink.
+    The result equals the batch upsert over all rows, whatever the batch
+    split, arrival order or restarts.
     """
     stream = read_stream(spark, source_dir, schema, max_files_per_trigger)
+    clean = clean_registry_columns(stream, catalog)
+    payload = [f.name for f in schemas.AUTHORITIES.fields if f.name != "authority_code"]
+    current = (
+        clean.where(F.col("authority_code").isNotNull())
+        .groupBy("authority_code")
+        .agg(
+            F.max_by(
+                F.struct(*payload),
+                F.struct("extracted_at", "retrieved_at", "drop_file", "row_no"),
+            ).alias("_best"),
+            F.min("extracted_at").alias("first_seen_at"),
+            F.collect_set("drop_file").alias("_drops"),
+        )
+    )
+    rows = current.select(
+        *[
+            F.col("authority_code") if f.name == "authority_code"
+            else F.col("first_seen_at") if f.name == "first_seen_at"
+            else F.size("_drops").cast("bigint").alias("drop_count") if f.name == "drop_count"
+            else F.col("_best")[f.name].alias(f.name)
+            for f in schemas.CURRENT_AUTHORITIES.fields
+        ]
+    )
+    updates_dir = f"{state_dir}/updates"
 
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        clean = clean_registry_columns(batch, catalog)
-        state.upsert_authorities(batch.sparkSession, clean, state_dir, epoch_id)
+    def publish(batch: DataFrame, epoch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{updates_dir}/epoch={epoch_id:012d}")
 
-    _for_each_batch(stream, apply, checkpoint_dir)
-    return state.current_table(spark, state_dir)
+    run(
+        rows.writeStream.outputMode("update")
+        .foreachBatch(publish)
+        .option("checkpointLocation", f"{checkpoint_dir}/current")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run(
+        clean.where(F.col("authority_code").isNull())
+        .writeStream.format("parquet")
+        .option("path", f"{state_dir}/quarantine")
+        .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    return current_from_updates(spark, updates_dir)
+
+
+def current_from_updates(spark: SparkSession, updates_dir: str) -> DataFrame:
+    """The latest emitted row of every authority code."""
+    names = [f.name for f in schemas.CURRENT_AUTHORITIES.fields]
+    try:
+        updates = spark.read.parquet(updates_dir)
+    except Exception:
+        return spark.createDataFrame([], schemas.CURRENT_AUTHORITIES)
+    latest = updates.groupBy("authority_code").agg(
+        F.max_by(F.struct(*[n for n in names if n != "authority_code"]), F.col("epoch")).alias("_r")
+    )
+    return latest.select(
+        *[F.col("authority_code") if n == "authority_code" else F.col(f"_r.{n}").alias(n) for n in names]
+    )
 
 
 def provision_stream_flags(

@@ -249,7 +249,9 @@ def manifest_stream_latest(
 ) -> DataFrame:
     """Each source's last successful update and number of successfully
     downloaded paths, kept current as manifest rows land (older rows may
-    arrive after newer ones).  State is one row per (source, path)."""
+    arrive after newer ones).  The state store keeps one row per (source,
+    path); each epoch writes only the paths it touched, and the per-source
+    figures are aggregated from the latest row of each path."""
     stream = read_stream(spark, source_dir, schema, max_files_per_trigger)
     per_path = (
         stream.where(F.col("downloaded"))
@@ -257,22 +259,28 @@ def manifest_stream_latest(
         .groupBy("source_id", "path")
         .agg(F.max("retrieved_at").alias("retrieved_at"))
     )
-    table_dir = f"{out_dir}/manifest_latest"
+    updates_dir = f"{out_dir}/manifest_updates"
     out_schema = "source_id string, last_successful_update timestamp, successful_files bigint"
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        per_source = batch.groupBy("source_id").agg(
-            F.max("retrieved_at").alias("last_successful_update"),
-            F.count(F.lit(1)).alias("successful_files"),
-        )
-        state.overwrite_version(per_source, table_dir, epoch_id)
+        batch.write.mode("overwrite").parquet(f"{updates_dir}/epoch={epoch_id:012d}")
 
     run(
-        per_path.writeStream.outputMode("complete")
+        per_path.writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
-    latest = state.read_latest(spark, table_dir, out_schema)
-    return latest if latest is not None else spark.createDataFrame([], out_schema)
+    try:
+        updates = spark.read.parquet(updates_dir)
+    except Exception:
+        return spark.createDataFrame([], out_schema)
+    latest_per_path = updates.groupBy("source_id", "path").agg(
+        F.max_by("retrieved_at", "epoch").alias("retrieved_at")
+    )
+    latest = latest_per_path.groupBy("source_id").agg(
+        F.max("retrieved_at").alias("last_successful_update"),
+        F.count(F.lit(1)).alias("successful_files"),
+    )
+    return latest

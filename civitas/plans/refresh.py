@@ -30,6 +30,8 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # Timestamps keep their microseconds and their UTC offset.
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
 
@@ -62,6 +64,23 @@ def write_sorted(
         writer.parquet(path)
 
 
+def write_sorted_copies(df: DataFrame, base: str, columns: Sequence[str]) -> DataFrame:
+    """Write ``df`` sorted as ``<base>.parquet`` and ``<base>.csv`` from one
+    sort, and return the Parquet copy read back.
+
+    The sorted rows are persisted between the two writes (memory, spilling to
+    disk), so the table is computed and range-sorted once; a lost partition
+    is recomputed from lineage with the same range bounds.
+    """
+    ordered = sort_for_write(df, columns).persist()
+    try:
+        ordered.write.mode("overwrite").parquet(f"{base}.parquet")
+        ordered.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{base}.csv")
+    finally:
+        ordered.unpersist()
+    return df.sparkSession.read.parquet(f"{base}.parquet")
+
+
 def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a table written by ``write_sorted(..., fmt='csv')``: quoted
     empty strings stay empty, unquoted empty fields are null."""
@@ -100,11 +119,9 @@ def registry_refresh(
     """
     authorities = clean_registry(registry_rows, catalog)
     require_columns(authorities, schemas.AUTHORITY_REQUIRED, "authorities")
-    order = schemas.SORT_KEYS["authorities"]
-    write_sorted(authorities, f"{out_dir}/authorities.parquet", order)
-    written = spark.read.parquet(f"{out_dir}/authorities.parquet")
-    write_sorted(written, f"{out_dir}/authorities.csv", order, fmt="csv")
-    return written
+    return write_sorted_copies(
+        authorities, f"{out_dir}/authorities", schemas.SORT_KEYS["authorities"]
+    )
 
 
 def comparison_refresh(
@@ -120,11 +137,9 @@ def comparison_refresh(
     )
     comparisons = territory.regional_comparisons(authorities, regions)
     require_columns(comparisons, schemas.COMPARISON_REQUIRED, "territorial_comparisons")
-    order = schemas.SORT_KEYS["territorial_comparisons"]
-    write_sorted(comparisons, f"{out_dir}/territorial_comparisons.parquet", order)
-    written = spark.read.parquet(f"{out_dir}/territorial_comparisons.parquet")
-    write_sorted(written, f"{out_dir}/territorial_comparisons.csv", order, fmt="csv")
-    return written
+    return write_sorted_copies(
+        comparisons, f"{out_dir}/territorial_comparisons", schemas.SORT_KEYS["territorial_comparisons"]
+    )
 
 
 def legal_refresh(
@@ -194,11 +209,9 @@ def indicator_refresh(
         context = ind.context_indicators(observations, catalog_url(catalog, ind.CUBE_SOURCE_ID))
     table = ind.all_indicators(registry, context)
     require_columns(table, schemas.INDICATOR_REQUIRED, "bureaucracy_indicators")
-    order = schemas.SORT_KEYS["bureaucracy_indicators"]
-    write_sorted(table, f"{out_dir}/bureaucracy_indicators.parquet", order)
-    written = spark.read.parquet(f"{out_dir}/bureaucracy_indicators.parquet")
-    write_sorted(written, f"{out_dir}/bureaucracy_indicators.csv", order, fmt="csv")
-    return written
+    return write_sorted_copies(
+        table, f"{out_dir}/bureaucracy_indicators", schemas.SORT_KEYS["bureaucracy_indicators"]
+    )
 
 
 def source_inventory_refresh(
@@ -216,11 +229,9 @@ def source_inventory_refresh(
     bad = sorted(r.status for r in cat.invalid_statuses(inventory).collect())
     if bad:
         raise InvalidStatusesError(bad)
-    order = schemas.SORT_KEYS["source_inventory"]
-    write_sorted(inventory, f"{out_dir}/source_inventory.parquet", order)
-    written = spark.read.parquet(f"{out_dir}/source_inventory.parquet")
-    write_sorted(written, f"{out_dir}/source_inventory.csv", order, fmt="csv")
-    return written
+    return write_sorted_copies(
+        inventory, f"{out_dir}/source_inventory", schemas.SORT_KEYS["source_inventory"]
+    )
 
 
 def quality_audit(spark: SparkSession, published_dir: str, out_dir: str) -> DataFrame:
@@ -238,11 +249,9 @@ def quality_audit(spark: SparkSession, published_dir: str, out_dir: str) -> Data
         tables["bureaucracy_indicators"],
         tables["territorial_comparisons"],
     )
-    order = schemas.SORT_KEYS["data_quality_report"]
-    write_sorted(report, f"{out_dir}/data_quality_report.parquet", order)
-    written = spark.read.parquet(f"{out_dir}/data_quality_report.parquet")
-    write_sorted(written, f"{out_dir}/data_quality_report.csv", order, fmt="csv")
-    return written
+    return write_sorted_copies(
+        report, f"{out_dir}/data_quality_report", schemas.SORT_KEYS["data_quality_report"]
+    )
 
 
 def full_refresh(

@@ -143,3 +143,19 @@ def test_refresh_jobs_gate_their_inputs(spark, sf001, tmp_path):
     rows = {r.table_name: r for r in table.collect()}
     assert len(rows) == 9 and rows["source_inventory"].written is False
     assert rows["authorities"].row_count == spark.read.parquet(f"{sf001}/registry_rows.parquet").count()
+
+
+def test_published_copies_agree_and_are_sorted(spark, odd, tmp_path):
+    import glob
+
+    out = str(tmp_path / "pub")
+    written = jobs.registry_refresh(spark, odd, out)
+    back = refresh.read_csv_table(spark, f"{out}/authorities.csv", written.schema)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, written.collect()), key=str)
+    order = schemas.SORT_KEYS["authorities"]
+    keys = []
+    for part in sorted(glob.glob(f"{out}/authorities.csv/part-*.csv")):
+        rows = refresh.read_csv_table(spark, part, written.schema).select(*order).collect()
+        keys.extend(tuple((v is None, v or "") for v in r) for r in rows)
+    assert len(keys) == written.count()
+    assert keys == sorted(keys)

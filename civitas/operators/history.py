@@ -206,7 +206,9 @@ def late_drops(registry_rows: DataFrame) -> DataFrame:
         "drop_file",
         "extracted_at",
         "retrieved_at",
-        F.explode(F.sequence(_utc_day_number(F.col("extracted_at")), _utc_day_number(F.col("retrieved_at")))).alias("_day"),
+        F.explode(
+            F.sequence(_utc_day_number(F.col("extracted_at")), _utc_day_number(F.col("retrieved_at")))
+        ).alias("_day"),
     )
     others = drops.select(
         F.col("drop_file").alias("_other"),
@@ -218,8 +220,9 @@ def late_drops(registry_rows: DataFrame) -> DataFrame:
         (F.col("_e") > F.col("extracted_at")) & (F.col("_r") < F.col("retrieved_at"))
     )
     lag = (F.unix_micros("retrieved_at") - F.unix_micros("extracted_at")) / F.lit(float(_DAY_MICROS))
+    # Each other drop has one extract day, so each overtaking pair occurs once.
     return pairs.groupBy("drop_file", "extracted_at", "retrieved_at").agg(
-        F.count_distinct("_other").alias("overtaken_by")
+        F.count(F.lit(1)).alias("overtaken_by")
     ).select("drop_file", "extracted_at", "retrieved_at", lag.alias("lag_days"), "overtaken_by")
 
 

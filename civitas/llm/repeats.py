@@ -118,8 +118,8 @@ def _run_rows(match: int, buckets: int):
             shared = [0, *(_common(a, b, 0) for a, b in zip(suffixes, suffixes[1:]))]
             tails = [s[n:] for s, n in zip(suffixes, shared)]
             yield (
-                bucket, bytes(shared), bytes(map(len, tails)), b"".join(tails),
-                bytes(len(x[2]) for x in run), b"".join(x[2] for x in run),
+                bucket, bytes(shared), bytes(map(len, tails)), _packed(tails),
+                bytes(len(x[2]) for x in run), _packed([x[2] for x in run]),
                 np.array([x[3:] for x in run], np.int64).tobytes(), None, None, None,
             )
         for doc, start, windows in repeats:
@@ -155,6 +155,14 @@ def _run_rows(match: int, buckets: int):
     return rows
 
 
+def _packed(parts: list[bytes]) -> bytes:
+    return pa.compress(b"".join(parts), codec="zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, sizes: bytes) -> bytes:
+    return pa.decompress(packed, decompressed_size=sum(sizes), codec="zstd", asbytes=True)
+
+
 def _common(a: bytes, b: bytes, known: int) -> int:
     """Length of the common prefix of a and b, of which ``known`` bytes are known."""
     size = min(len(a), len(b))
@@ -251,10 +259,10 @@ def _merge_rows(match: int):
             rows = runs.pop(bucket)
             spans = [np.frombuffer(r["spans"], np.int64).reshape(-1, 3) for r in rows]
             firsts = np.cumsum([0, *map(len, spans)])
-            order = np.array(list(merged([(list(r["shared"]), _cut(r["tails"], r["tail_size"])) for r in rows])))
+            order = np.array(list(merged([(list(r["shared"]), _cut(_unpacked(r["tails"], r["tail_size"]), r["tail_size"])) for r in rows])))
             chosen = firsts[order[:, 0]] + order[:, 1]
             sizes = np.frombuffer(b"".join(r["left_size"] for r in rows), np.uint8).astype(np.int64)
-            bytes_left = np.frombuffer(b"".join(r["lefts"] for r in rows), np.uint8)
+            bytes_left = np.frombuffer(b"".join(_unpacked(r["lefts"], r["left_size"]) for r in rows), np.uint8)
             left = np.zeros((len(sizes), width), np.uint8)
             ends = np.cumsum(sizes)
             near = np.arange(width)

@@ -13,7 +13,6 @@ from civitas.functions.parsing import (
     parse_dayfirst_date,
     parse_iso_instant,
     parse_flag,
-    is_decimal_text,
     utc_day,
 )
 from civitas.functions.classify import (
@@ -35,7 +34,6 @@ __all__ = [
     "parse_dayfirst_date",
     "parse_iso_instant",
     "parse_flag",
-    "is_decimal_text",
     "utc_day",
     "territorial_level",
     "digital_address",

@@ -10,29 +10,17 @@ from pyspark.sql import Column, functions as F
 
 from civitas.functions.text import WHITE_SPACE, _col, normalize_text
 
-DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)$"
+DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
 
 _ISO_INSTANT = (
-    r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 )
-_ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2}):(\d{2}))?$"
-_DAY_FIRST = r"^(\d{1,2})([/.-])(\d{1,2})[/.-](\d{4}|\d{2})(?:[T ](\d{2}):(\d{2}):(\d{2}))?$"
-_MONTH_FIRST = r"^(\d{1,2})/(\d{1,2})/(\d{4}|\d{2})(?:[T ](\d{2}):(\d{2}):(\d{2}))?$"
+_ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2}):(\d{2}))?\z"
+_DAY_FIRST = r"^(\d{1,2})([/.-])(\d{1,2})[/.-](\d{4}|\d{2})(?:[T ](\d{2}):(\d{2}):(\d{2}))?\z"
+_MONTH_FIRST = r"^(\d{1,2})/(\d{1,2})/(\d{4}|\d{2})(?:[T ](\d{2}):(\d{2}):(\d{2}))?\z"
 _UTC_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def is_decimal_text(c: Column | str) -> Column:
-    """True when the trimmed text is a plain decimal number (sign, digits,
-    optional point and digits); never true for null."""
-    return F.coalesce(F.trim(_col(c)).rlike(DECIMAL_TEXT), F.lit(False))
-
-
-def decimal_or_null(c: Column | str) -> Column:
-    """The trimmed text as a double when it is a plain decimal number."""
-    t = F.trim(_col(c))
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
-
-
 def parse_iso_instant(c: Column | str) -> Column:
     """ISO-8601 text to a timestamp (the same instant, independent of the
     session time zone).  Date, ``T`` or one space, ``HH:MM:SS``, optional

@@ -50,7 +50,8 @@ def registry_indicators(authorities: DataFrame) -> DataFrame:
     One hash aggregate by type; the total comes from the per-type rows, so
     the facts are read once.  Empty input gives no rows.
     """
-    per_type = authorities.groupBy("authority_type").agg(
+    named = F.coalesce("authority_type", F.lit(UNKNOWN_TYPE))
+    per_type = authorities.groupBy(named.alias("authority_type")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("website").alias("with_website"),
         F.count("digital_address").alias("with_digital_address"),
@@ -75,7 +76,7 @@ def registry_indicators(authorities: DataFrame) -> DataFrame:
                         _group_counts(F.lit(TOTAL_GROUP), F.col("_t_rows"), F.col("_t_web"), F.col("_t_dig")),
                     ),
                     _group_counts(
-                        F.coalesce("authority_type", F.lit(UNKNOWN_TYPE)), F.col("rows"),
+                        F.col("authority_type"), F.col("rows"),
                         F.col("with_website"), F.col("with_digital_address"),
                     ),
                 )
@@ -156,7 +157,7 @@ def context_indicators(observations: DataFrame, source_url: Column) -> DataFrame
         "cell",
         stable_id(
             "indicator", F.lit(CUBE_SOURCE_ID), "indicator_code", "breakdown_code",
-            "unit_code", "territorial_code", "reference_period", normalized=True,
+            "unit_code", "territorial_code", "reference_period",
         ).alias("indicator_id"),
         F.coalesce("_ind_label", "indicator_code").alias("indicator_name"),
         F.lit(CONTEXT_DIMENSION).alias("dimension"),
@@ -243,7 +244,7 @@ def series_pivot(series: DataFrame) -> DataFrame:
     (year, territory), from the row with the smallest breakdown, unit,
     indicator id, document and cell."""
     years = series.where(
-        F.col("reference_period").rlike(r"^[+-]?\d+$") & F.col("value").isNotNull()
+        F.col("reference_period").rlike(r"^[+-]?\d+\z") & F.col("value").isNotNull()
     ).withColumn("period", F.col("reference_period").try_cast("int")).where(
         F.col("period").isNotNull()
     )

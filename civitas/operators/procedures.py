@@ -45,7 +45,7 @@ def clean_procedures(procedures: DataFrame) -> DataFrame:
         F.lower(normalize_text("procedure_type")).alias("procedure_type"),
         normalize_code("authority_code").alias("authority_code"),
         parse_locale_number("fee_eur").alias("fee_eur"),
-        F.when(days.rlike("^[0-9]+$"), days.try_cast("int")).alias("statutory_deadline_days"),
+        F.when(days.rlike(r"^[0-9]+\z"), days.try_cast("int")).alias("statutory_deadline_days"),
         *[parse_flag(c).alias(c) for c in FLAG_COLUMNS],
         parse_iso_instant("retrieved_at").alias("retrieved_at"),
     )

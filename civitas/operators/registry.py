@@ -123,7 +123,7 @@ def clean_registry_columns(
         "drop_file",
         "row_no",
         stable_id(
-            "authority", "authority_code", "authority_name_standardized", normalized=True
+            "authority", "authority_code", "authority_name_standardized"
         ).alias("authority_id"),
         "authority_code",
         "authority_name_original",

@@ -247,10 +247,11 @@ def registry_upsert(spark: SparkSession, landed_dir: str, state_dir: str | None
     ``state_dir`` (one row per authority code, newest extract winning);
     rows without a code go to the quarantine.  Running it again on the same
     drops leaves the table unchanged."""
-    from civitas.streaming.state import upsert_authorities
+    from civitas.streaming.state import committed_versions, upsert_authorities
 
     state = _out(spark, "registry_upsert", state_dir)
-    return upsert_authorities(spark, authorities_with_extract(spark, landed_dir), state, batch_id=0)
+    batch = max(committed_versions(spark, f"{state}/current"), default=-1) + 1
+    return upsert_authorities(spark, authorities_with_extract(spark, landed_dir), state, batch)
 
 
 def registry_history(spark: SparkSession, landed_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -439,10 +440,7 @@ def indicator_refresh(spark: SparkSession, landed_dir: str, out_dir: str | None
     out = _out(spark, "indicator_refresh", out_dir)
     registry_refresh(spark, landed_dir, out)
     docs = _optional(spark, landed_dir, "cube_docs")
-    try:
-        obs = refresh.cube_ingest(spark, docs, out)
-    except Exception:
-        obs = None
+    obs = refresh.cube_ingest(spark, docs, out)
     return refresh.indicator_refresh(
         spark, f"{out}/authorities.parquet", obs, read_landed(spark, landed_dir, "source_catalog"), out
     )

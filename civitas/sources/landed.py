@@ -10,14 +10,6 @@ from pyspark.sql.types import StructType
 
 FORMATS = ("csv", "parquet", "json")
 
-# pandas' default missing-value tokens, so that text tables read the same way
-# the registry tools that produced them wrote them.
-PANDAS_NULL_TOKENS = (
-    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
-    "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a",
-    "nan", "null",
-)
-
 
 def landed_path(landed_dir: str, table: str) -> str:
     return f"{landed_dir.rstrip('/')}/{table}.parquet"

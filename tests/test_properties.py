@@ -1,11 +1,13 @@
 """Property checks: Spark text rules equal their plain-Python statements on
 generated text, and shares and counts keep their laws."""
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from civitas import functions as C
+from civitas.functions.parsing import parse_iso_instant
 
 import brute
 
@@ -52,3 +54,10 @@ def test_group_shares_and_counts(spark, rows):
     ).select("n", "d", got.alias("s")).collect()
     assert sum(r.d for r in agg) == len(rows)
     assert all(0.0 <= r.s <= 1.0 for r in agg)
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n", " ", "\x85"])
+def test_line_ends_are_white_space(spark, end):
+    df = spark.createDataFrame([("Comune di Roma" + end, "c_a001" + end, "2024-01-02T03:04:05Z" + end)], "t string, c string, i string")
+    row = df.select(C.normalize_text("t"), C.normalize_code("c"), parse_iso_instant("i")).first()
+    assert tuple(row) == ("Comune di Roma", "c_a001", None)

@@ -42,7 +42,8 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the shared checkpoint folder, so a lost
-    executor never forces recomputation of the plan above it."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a compressed table to the shared checkpoint folder and read
+    it back, so a lost executor never forces recomputation of the plan above it."""
+    path = work_dir(df.sparkSession, "cut")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

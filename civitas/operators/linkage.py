@@ -1,19 +1,15 @@
 """Record linkage: authority codes that are probably the same body.
 
-Codes are linked through shared identifiers (tax code, digital address).  The
-graph is kept bipartite -- code to identifier -- so a widely shared
-identifier adds one edge per code, never one per pair of codes.  Components
-come from iterative minimum-label propagation: each round pushes labels
-code -> identifier -> code with two aggregations, and the labels are
-checkpointed to the shared checkpoint folder so lineage never grows with the
-number of rounds and a lost executor recomputes at most one round.
+Codes are linked through shared identifiers (tax code, digital address).  Every
+code that has an identifier is linked with the smallest code that has it, so a
+widely shared identifier adds one link per code, never one per pair of codes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from civitas.session import cut_lineage
+from civitas.operators.components import connected_components
 
 
 def _identifier(prefix: str, value: Column) -> Column:
@@ -21,61 +17,21 @@ def _identifier(prefix: str, value: Column) -> Column:
     return F.when(v.isNotNull(), F.concat(F.lit(prefix), v))
 
 
-def link_edges(authorities: DataFrame) -> DataFrame:
-    """Distinct (authority_code, identifier) pairs, keeping only identifiers
-    shared by at least two codes (the others link nothing)."""
-    keyed = authorities.where(F.col("authority_code").isNotNull())
-    ids = keyed.select(
-        "authority_code",
-        F.explode(
-            F.array_compact(
-                F.array(
-                    _identifier("tax:", F.col("tax_code")),
-                    _identifier("pec:", F.col("digital_address")),
-                )
-            )
-        ).alias("link_key"),
-    ).distinct()
-    shared = ids.groupBy("link_key").agg(F.count(F.lit(1)).alias("_codes")).where(
-        F.col("_codes") >= 2
+def shared_identifiers(authorities: DataFrame) -> DataFrame:
+    """(authority_code, first_code): each code beside the smallest code that shares
+    one of its identifiers.  Null and blank identifiers are shared with nobody."""
+    identifiers = F.array_compact(
+        F.array(_identifier("tax:", F.col("tax_code")), _identifier("pec:", F.col("digital_address")))
     )
-    return ids.join(shared.select("link_key"), "link_key", "left_semi")
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """(authority_code, group_id) for every code with an edge; ``group_id``
-    is the smallest code of its component (binary string order)."""
-    labels = cut_lineage(
-        edges.select("authority_code").distinct().withColumn("group_id", F.col("authority_code"))
-    )
-    while True:
-        key_min = (
-            edges.join(labels, "authority_code")
-            .groupBy("link_key")
-            .agg(F.min("group_id").alias("_key_label"))
-        )
-        proposed = (
-            edges.join(key_min, "link_key")
-            .groupBy("authority_code")
-            .agg(F.min("_key_label").alias("_proposed"))
-        )
-        updated = labels.join(proposed, "authority_code", "left").select(
-            "authority_code",
-            F.least("group_id", F.coalesce("_proposed", "group_id")).alias("group_id"),
-            (F.coalesce(F.col("_proposed"), F.col("group_id")) < F.col("group_id")).alias("_moved"),
-        )
-        updated = cut_lineage(updated)
-        if updated.where(F.col("_moved")).isEmpty():
-            return updated.select("authority_code", "group_id")
-        labels = updated.select("authority_code", "group_id")
+    ids = authorities.where("authority_code is not null").select("authority_code", F.explode(identifiers).alias("link_key"))
+    ids = ids.distinct()
+    first = ids.groupBy("link_key").agg(F.min("authority_code").alias("first_code"))
+    return ids.join(first, "link_key").select("authority_code", "first_code")
 
 
 def body_link_groups(authorities: DataFrame) -> DataFrame:
     """Codes in a component of two or more codes, with the component's
     smallest code as ``group_id`` and its size."""
-    # The edges are read in every round: materialise them once.
-    components = connected_components(cut_lineage(link_edges(authorities)))
+    components = connected_components(shared_identifiers(authorities)).toDF("authority_code", "group_id")
     sizes = components.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return components.join(sizes, "group_id").where(F.col("group_size") >= 2).select(
-        "authority_code", "group_id", F.col("group_size").cast("bigint")
-    )
+    return components.join(sizes, "group_id").select("authority_code", "group_id", "group_size")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 FORMATS = ("csv", "parquet", "json")
@@ -29,6 +29,13 @@ def table_format(path: str) -> str:
     return ext
 
 
+def _is_array(spark: SparkSession, path: str) -> bool:
+    """Whether a JSON file is one array, which may span many lines, and not JSON Lines."""
+    lines = spark.read.text(path).select(F.substring(F.ltrim("value"), 1, 1).alias("start"))
+    first = lines.where("start <> ''").first()
+    return first is not None and first.start == "["
+
+
 def table_scan(
     spark: SparkSession, path: str, schema: StructType, fmt: str | None = None
 ) -> DataFrame:
@@ -53,10 +60,10 @@ def table_scan(
                 ignoreLeadingWhiteSpace=False,
                 ignoreTrailingWhiteSpace=False,
                 emptyValue="",
-                nullValue=None,
+                nullValue="\0",  # only missing fields are null, not quoted blanks
             )
         else:
-            df = reader.json(path, multiLine=False)
+            df = reader.json(path, multiLine=_is_array(spark, path))
         df.schema  # resolve the relation now, so a missing path fails here
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):

@@ -71,7 +71,8 @@ def _first_sheet_path(zf: zipfile.ZipFile) -> str:
 
 def sheet_rows(content: bytes) -> list[tuple[int, dict[int, str]]]:
     """(sheet row number, {column index: text}) of the first sheet; empty
-    cells are absent."""
+    cells are absent.  A row or cell that doesn't say where it stands follows
+    the one before it."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         shared: list[str] = []
         if "xl/sharedStrings.xml" in zf.namelist():
@@ -79,10 +80,14 @@ def sheet_rows(content: bytes) -> list[tuple[int, dict[int, str]]]:
             shared = [_text(si) for si in sst.findall("m:si", _NS)]
         sheet = ElementTree.fromstring(zf.read(_first_sheet_path(zf)))
     rows = []
+    row_no = 0
     for row in sheet.iter(f"{{{_NS['m']}}}row"):
+        row_no = int(row.get("r", row_no + 1))
         cells: dict[int, str] = {}
+        column = -1
         for c in row.findall("m:c", _NS):
             ref = _CELL_REF.match(c.get("r", ""))
+            column = _column_index(ref.group(1)) if ref else column + 1
             kind = c.get("t")
             if kind == "inlineStr":
                 value = _text(c)
@@ -91,9 +96,9 @@ def sheet_rows(content: bytes) -> list[tuple[int, dict[int, str]]]:
                 if v is None or v.text is None:
                     continue
                 value = shared[int(v.text)] if kind == "s" else v.text
-            if ref and value != "":
-                cells[_column_index(ref.group(1))] = value
-        rows.append((int(row.get("r")), cells))
+            if value != "":
+                cells[column] = value
+        rows.append((row_no, cells))
     return rows
 
 

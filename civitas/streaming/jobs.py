@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -127,12 +128,21 @@ def registry_stream_upsert(
     return current_from_updates(spark, updates_dir)
 
 
+def _written(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The table that the epochs so far wrote to ``path``, None if none did."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def current_from_updates(spark: SparkSession, updates_dir: str) -> DataFrame:
     """The latest emitted row of every authority code."""
     names = [f.name for f in schemas.CURRENT_AUTHORITIES.fields]
-    try:
-        updates = spark.read.parquet(updates_dir)
-    except Exception:
+    updates = _written(spark, updates_dir)
+    if updates is None:
         return spark.createDataFrame([], schemas.CURRENT_AUTHORITIES)
     latest = updates.groupBy("authority_code").agg(
         F.max_by(F.struct(*[n for n in names if n != "authority_code"]), F.col("epoch")).alias("_r")
@@ -232,9 +242,8 @@ def cube_stream_ingest(
         )
 
     _for_each_batch(stream, ingest, checkpoint_dir)
-    try:
-        written = spark.read.schema(schemas.CUBE_LONG).parquet(f"{out_dir}/observations")
-    except Exception:
+    written = _written(spark, f"{out_dir}/observations", schemas.CUBE_LONG)
+    if written is None:
         return spark.createDataFrame([], schemas.CUBE_LONG)
     return written.select(*[f.name for f in schemas.CUBE_LONG.fields])
 
@@ -272,9 +281,8 @@ def manifest_stream_latest(
         .trigger(availableNow=True)
         .start()
     )
-    try:
-        updates = spark.read.parquet(updates_dir)
-    except Exception:
+    updates = _written(spark, updates_dir)
+    if updates is None:
         return spark.createDataFrame([], out_schema)
     latest_per_path = updates.groupBy("source_id", "path").agg(
         F.max_by("retrieved_at", "epoch").alias("retrieved_at")

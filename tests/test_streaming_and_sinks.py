@@ -1,15 +1,19 @@
 """Streams over files the test lands itself, restarts included, and file
 round trips of the sinks."""
 
+import json
 import os
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from civitas import schemas
 from civitas.operators import history, legal
 from civitas.plans import jobs, refresh
 from civitas.sources.landed import table_scan
+from civitas.sources.workbook import sheet_rows
 from civitas.streaming import jobs as streams
 
 
@@ -159,3 +163,34 @@ def test_published_copies_agree_and_are_sorted(spark, odd, tmp_path):
         keys.extend(tuple((v is None, v or "") for v in r) for r in rows)
     assert len(keys) == written.count()
     assert keys == sorted(keys)
+
+
+def test_table_scan_reads_indented_arrays_and_keeps_blanks(spark, tmp_path):
+    rows = [{"a": "1", "b": ""}, {"a": None, "b": " x "}]
+    (tmp_path / "array.json").write_text(json.dumps(rows, indent=2))
+    (tmp_path / "lines.json").write_text("\n".join(map(json.dumps, rows)))
+    (tmp_path / "t.csv").write_text('a,b\n1,""\n, x \n')
+    for name in ("array.json", "lines.json", "t.csv"):
+        schema = StructType.fromDDL("a string, b string")
+        assert [r.asDict() for r in table_scan(spark, str(tmp_path / name), schema).collect()] == rows, name
+
+
+def test_workbook_cells_may_leave_out_where_they_stand(tmp_path):
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    office = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    package = "http://schemas.openxmlformats.org/package/2006/relationships"
+    cell = lambda text, at="": f"<c {at} t='inlineStr'><is><t>{text}</t></is></c>"
+    sheet = f"<row>{cell('a')}{cell('b')}</row><row r='4'>{cell('x')}{cell('y', 'r=\"D4\"')}{cell('z')}</row><row/>"
+    with zipfile.ZipFile(tmp_path / "w.xlsx", "w") as book:
+        book.writestr("xl/workbook.xml", f"<workbook xmlns='{main}' xmlns:r='{office}'><sheets><sheet r:id='s'/></sheets></workbook>")
+        book.writestr("xl/_rels/workbook.xml.rels", f"<Relationships xmlns='{package}'><Relationship Id='s' Target='s.xml'/></Relationships>")
+        book.writestr("xl/s.xml", f"<worksheet xmlns='{main}'><sheetData>{sheet}</sheetData></worksheet>")
+    assert sheet_rows((tmp_path / "w.xlsx").read_bytes()) == [(1, {0: "a", 1: "b"}), (4, {0: "x", 3: "y", 4: "z"}), (5, {})]
+
+
+def test_unreadable_updates_fail_and_missing_ones_are_empty(spark, tmp_path):
+    assert streams.current_from_updates(spark, str(tmp_path / "none")).count() == 0
+    (tmp_path / "epoch=1").mkdir()
+    (tmp_path / "epoch=1" / "part.parquet").write_bytes(b"made up for the test: no Parquet file")
+    with pytest.raises(Exception):
+        streams.current_from_updates(spark, str(tmp_path)).count()

@@ -27,20 +27,32 @@ BLOCK = 2048
 PAD = 256
 
 
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    """The logistic function, written over its fresh argument."""
+    np.negative(x, out=x)
+    with np.errstate(over="ignore"):
+        np.exp(x, out=x)
+    x += np.float32(1)
+    return np.reciprocal(x, out=x)
+
+
 def _read(codes: np.ndarray, table: np.ndarray, weights: np.ndarray, trace: list | None = None) -> np.ndarray:
-    """The states of one layer after each row of ``codes`` (time by text)."""
+    """The states of one layer (time by state by text) after each row of ``codes``
+    (time by text).  Texts come last, so that numpy works along long rows."""
     n = STATES
-    state = np.zeros((codes.shape[1], n), np.float32)
-    states = np.empty((*codes.shape, n), np.float32)
-    for t, code in enumerate(codes):
-        given, kept = table.take(code, axis=0), state @ weights
-        gates = np.tanh((given[:, : 2 * n] + kept[:, : 2 * n]) * np.float32(0.5))
-        gates *= np.float32(0.5)
-        gates += np.float32(0.5)
-        update, reset = gates[:, :n], gates[:, n:]
-        fresh = np.tanh(given[:, 2 * n :] + reset * kept[:, 2 * n :])
+    table, weights = np.ascontiguousarray(table.T), np.ascontiguousarray(weights.T)
+    state = np.zeros((n, codes.shape[1]), np.float32)
+    states = np.empty((len(codes), *state.shape), np.float32)
+    for t, code in enumerate(codes.astype(np.intp)):
+        given, kept = table.take(code, axis=1, mode="clip"), weights @ state
+        gates = _sigmoid(given[: 2 * n] + kept[: 2 * n])
+        update, reset = gates[:n], gates[n:]
+        # tanh(x) by the faster sigmoid(2x)
+        fresh = _sigmoid((given[2 * n :] + reset * kept[2 * n :]) * np.float32(2))
+        fresh *= np.float32(2)
+        fresh -= np.float32(1)
         if trace is not None:
-            trace.append((state, update, reset, fresh, kept[:, 2 * n :]))
+            trace.append([x.T for x in (state, update, reset, fresh, kept[2 * n :])])
         state = fresh + update * (state - fresh)
         states[t] = state
     return states
@@ -67,8 +79,12 @@ def _read_back(codes, weights, trace, slope) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _labels(states: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    scores = np.exp(np.clip(states @ weights + bias, -40, 40))
-    return scores / (scores @ np.ones((scores.shape[-1],) * 2, np.float32))
+    """The share of each language (time by language by text)."""
+    scores = np.ascontiguousarray(weights.T) @ states
+    scores += bias[:, None]
+    np.exp(np.clip(scores, -40, 40, out=scores), out=scores)
+    scores /= scores.sum(axis=1, keepdims=True)
+    return scores
 
 
 def windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,15 +127,15 @@ def train(labelled: DataFrame) -> dict:
         chosen = np.concatenate([random.choice(g, BATCH // len(groups) + 1) for g in groups])
         x, y = codes[chosen].T, truth[chosen]
         ahead, back = [], []
-        states = np.concatenate([_read(x, net[0], net[1], ahead), _read(x[::-1], net[2], net[3], back)[::-1]], axis=2)
-        slope = _labels(states, net[4], net[5])
+        states = np.concatenate([_read(x, net[0], net[1], ahead), _read(x[::-1], net[2], net[3], back)[::-1]], axis=1)
+        slope = np.ascontiguousarray(_labels(states, net[4], net[5]).transpose(0, 2, 1))
         slope[:, np.arange(len(y)), y] -= 1
         slope *= (x != PAD)[:, :, None] / max(1, (x != PAD).sum())
         inner = slope @ net[4].T
         slopes = [
             *_read_back(x, net[1], ahead, inner[:, :, :n]),
             *_read_back(x[::-1], net[3], back, inner[::-1, :, n:]),
-            np.einsum("tbs,tbl->sl", states, slope),
+            (states @ slope).sum(axis=0),
             slope.sum(axis=(0, 1)),
         ]
         for w, m, s, g in zip(net, mean, square, slopes):
@@ -144,10 +160,10 @@ def predict(model: dict, column: pa.Array) -> tuple[list[str | None], np.ndarray
         owner = np.repeat(np.arange(first, last), counts)
         for low in range(0, len(codes), BLOCK):
             x = np.ascontiguousarray(codes[low : low + BLOCK].T)
-            states = np.concatenate([_read(x, ahead, ahead_weights), _read(x[::-1], back, back_weights)[::-1]], axis=2)
+            states = np.concatenate([_read(x, ahead, ahead_weights), _read(x[::-1], back, back_weights)[::-1]], axis=1)
             labels = _labels(states, out, bias)
-            labels[x == PAD] = 0
-            np.add.at(totals, owner[low : low + BLOCK], labels.sum(axis=0))
+            labels *= (x != PAD)[:, None]
+            np.add.at(totals, owner[low : low + BLOCK], labels.sum(axis=0).T)
         first = last
     totals /= np.maximum(totals.sum(axis=1, keepdims=True), 1e-9)
     return [names[i] for i in totals.argmax(axis=1)], totals.max(axis=1).clip(0, 1)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from civitas.session import cut_lineage
 
 MAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}"
-SECRET = r"\b(?=[0-9a-f]*[a-f])[0-9a-fA-F]{32,128}\b"
+SECRET = r"\b(?=[0-9a-fA-F]*[a-fA-F])[0-9a-fA-F]{32,128}\b"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)"
 CARD = r"(?<!\d)\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,4}(?!\d)"
 PHONE = r"(?<![\w+])\+?\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]?\d{3,4}(?!\d)"

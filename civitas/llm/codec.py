@@ -1,9 +1,10 @@
 """Encode texts to token ids and back, exactly as the tokenizer's library does.
 
 Texts are cut into chunks where a rolling hash of the last bytes says so; equal
-passages thus fall into equal chunks wherever they stand, and a task encodes each
-chunk once.  A cut may split a word.  Such a join is repaired: the word across it is
-encoded anew, from both chunks' ends.  Tokenizers that drop white space never join
+passages thus fall into equal chunks wherever they stand.  A task encodes each distinct
+word once and puts each chunk's ids together once from those of its words.  A cut may
+split a word; its ends from both chunks are then joined and looked up as one word.
+Tokenizers that drop white space never join
 bytes across it, so the ids then agree with those of the whole text; for any other
 kind of tokenizer ``encoder`` raises an error.
 """

@@ -51,14 +51,20 @@ def chunk_ends(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(mixed(h) % np.uint64(CHUNK) == 0) + 16
 
 
-def encoder(path: str):
-    """A function from a column of texts to their ids, each text's as bytes: little-
-    endian unsigned 32-bit integers."""
+def word_tokenizer(path: str):
+    """A function from texts to their ids, each text's as bytes: little-endian unsigned
+    32-bit integers.  The ids of a text are those of its words in a row."""
     tokenizer = _tokenizer(path)
     ids = lambda texts: [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
     probe = ids(["a b\n c", "a", "b", "c"])
     if probe[0] != b"".join(probe[1:]):
-        raise ValueError("this tokenizer keeps white space, so texts can't be encoded by chunks")
+        raise ValueError("this tokenizer keeps white space, so texts can't be encoded word by word")
+    return ids
+
+
+def encoder(path: str):
+    """A function from a column of texts to their ids, each text's as bytes."""
+    ids = word_tokenizer(path)
     words: dict[bytes, bytes] = {}
     chunks: dict[bytes, tuple[bytes, bytes, bytes]] = {}
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from civitas.llm import codec, languages, leaks, likelihood, lines, near_copies, privacy, quality, repeats
+from civitas.llm import codec, languages, leaks, likelihood, lines, near_copies, packing, privacy, quality, repeats
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -79,3 +79,12 @@ def private_data_replaced(spark: SparkSession, sf_dir: str, key: str = "civitas"
     """Each text with surrogates in place of personal data.  Whoever publishes the
     texts passes a ``key`` of their own and keeps it secret."""
     return privacy.replace_private_data(_documents(spark, sf_dir).select("doc_id", "text"), key)
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 4,096 tokens,
+    with a checksum of its ids."""
+    pieces = packing.pack(_documents(spark, sf_dir))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )

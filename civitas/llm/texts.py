@@ -55,11 +55,11 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.flatnonzero(starts), np.flatnonzero(ends) + 1
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of every span of ``data``, A-Z read as a-z."""
-    lower = np.arange(256, dtype=np.uint8)
-    lower[65:91] += 32
-    data = np.append(lower[data], np.zeros(8, np.uint8))
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = True) -> np.ndarray:
+    """A 64-bit hash of every span of ``data``, by default with A-Z read as a-z."""
+    letters = np.arange(256, dtype=np.uint8)
+    letters[65:91] += 32 * lower
+    data = np.append(letters[data], np.zeros(8, np.uint8))
     hashes = (ends - starts).astype(np.uint64)
     left = np.flatnonzero(ends - starts <= _LONG_WORD)
     at = starts[left]

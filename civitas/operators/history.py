@@ -110,15 +110,12 @@ def drop_observations(clean: DataFrame) -> DataFrame:
     its extract time and version content.  Each code then has at most one row
     per drop, so per-code windows are bounded by the number of drops."""
     keyed, _ = split_unkeyed(clean)
-    content = F.struct(*CONTENT_COLUMNS)
-    return keyed.groupBy("drop_file", "authority_code").agg(
-        F.max_by(F.struct(F.col("extracted_at"), content.alias("c")), F.col("row_no")).alias("_r")
-    ).select(
-        "drop_file",
-        "authority_code",
-        F.col("_r.extracted_at").alias("extracted_at"),
-        *[F.col(f"_r.c.{c}").alias(c) for c in CONTENT_COLUMNS],
-    )
+    return _last_rows(keyed.select("drop_file", "authority_code", "row_no", "extracted_at", *CONTENT_COLUMNS))
+
+
+def _last_rows(observations: DataFrame) -> DataFrame:
+    last = F.max_by(F.struct("row_no", "extracted_at", *CONTENT_COLUMNS), "row_no").alias("_last")
+    return observations.groupBy("drop_file", "authority_code").agg(last).select("drop_file", "authority_code", "_last.*")
 
 
 def _same_content(prefix: str) -> Column:
@@ -145,10 +142,9 @@ def registry_history(clean: DataFrame) -> DataFrame:
 def merge_history(observations: DataFrame, new_clean: DataFrame) -> DataFrame:
     """Add new drops to the per-drop observations behind the history.  The
     history is then ``versions(observations)``; keeping observations rather
-    than versions lets a late drop split a version exactly."""
-    return observations.unionByName(drop_observations(new_clean)).dropDuplicates(
-        ["drop_file", "authority_code"]
-    )
+    than versions lets a late drop split a version exactly.  A drop may land in
+    parts and in any order: its largest row of a code counts."""
+    return _last_rows(observations.unionByName(drop_observations(new_clean)))
 
 
 def versions(observations: DataFrame) -> DataFrame:
@@ -185,45 +181,34 @@ def registry_drift(clean: DataFrame) -> DataFrame:
     )
 
 
-def _utc_day_number(c: Column) -> Column:
-    return F.floor(F.unix_micros(c) / F.lit(_DAY_MICROS)).cast("bigint")
-
-
 def late_drops(registry_rows: DataFrame) -> DataFrame:
     """Drops that landed after a drop extracted later than them.
 
-    A drop *d* is overtaken by *d'* when ``e' > e`` and ``r' < r``, which
-    puts ``e'`` inside ``(e, r)``.  Each drop is expanded to the UTC days of
-    its own extract-to-landing span and equi-joined on the day of the other
-    drops' extract time: an exact range join that only pairs drops whose
-    timings overlap, never all pairs.
+    Another drop overtakes a drop if it was extracted later and landed earlier.  Two
+    extract times differ first in one of their bits: among drops that agree in all
+    higher bits, those with a one there are later than those with a zero.  So for each bit
+    a running count in the order of landing tells how many later drops had landed
+    before, and no two drops are ever compared.
     """
     drops = registry_rows.groupBy("drop_file").agg(
         F.min("extracted_at").alias("extracted_at"),
         F.min("retrieved_at").alias("retrieved_at"),
     )
-    spans = drops.where(F.col("retrieved_at") > F.col("extracted_at")).select(
-        "drop_file",
-        "extracted_at",
-        "retrieved_at",
-        F.explode(
-            F.sequence(_utc_day_number(F.col("extracted_at")), _utc_day_number(F.col("retrieved_at")))
-        ).alias("_day"),
+    landed = F.unix_micros("retrieved_at")
+    bits = drops.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(62))))
+    bits = bits.withColumn("higher", F.expr("shiftright(unix_micros(extracted_at), bit)"))
+    one = F.pmod("higher", F.lit(2))
+    landed_before = (
+        Window.partitionBy("bit", F.expr("shiftright(higher, 1)")).orderBy(landed).rangeBetween(Window.unboundedPreceding, -1)
     )
-    others = drops.select(
-        F.col("drop_file").alias("_other"),
-        F.col("extracted_at").alias("_e"),
-        F.col("retrieved_at").alias("_r"),
-        _utc_day_number(F.col("extracted_at")).alias("_day"),
+    counted = bits.withColumns({"one": one, "later": F.sum(one).over(landed_before)})
+    lag = (landed - F.unix_micros("extracted_at")) / F.lit(float(_DAY_MICROS))
+    overtaken = counted.where("one = 0").groupBy("drop_file", "extracted_at", "retrieved_at").agg(
+        F.coalesce(F.sum("later"), F.lit(0)).alias("overtaken_by")
     )
-    pairs = spans.join(others, "_day").where(
-        (F.col("_e") > F.col("extracted_at")) & (F.col("_r") < F.col("retrieved_at"))
+    return overtaken.where("overtaken_by > 0").select(
+        "drop_file", "extracted_at", "retrieved_at", lag.alias("lag_days"), "overtaken_by"
     )
-    lag = (F.unix_micros("retrieved_at") - F.unix_micros("extracted_at")) / F.lit(float(_DAY_MICROS))
-    # Each other drop has one extract day, so each overtaking pair occurs once.
-    return pairs.groupBy("drop_file", "extracted_at", "retrieved_at").agg(
-        F.count(F.lit(1)).alias("overtaken_by")
-    ).select("drop_file", "extracted_at", "retrieved_at", lag.alias("lag_days"), "overtaken_by")
 
 
 # Reference SQL (DuckDB, landed tables as views): every overtaking pair,

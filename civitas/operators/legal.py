@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from civitas.functions.flags import OBLIGATION_PATTERNS, REVIEW_FLAG, flag_names, obligation_flag_columns
 from civitas.operators.registry import require_columns
-from civitas.functions import safe_share
+from civitas.functions import normalize_text, safe_share
 
 
 def flag_provisions(provisions: DataFrame, patterns=OBLIGATION_PATTERNS) -> DataFrame:
@@ -67,3 +67,31 @@ def provision_flags_by_act(
         F.col("flagged").cast("bigint"),
         safe_share("flagged", "provisions").alias("flagged_share"),
     )
+
+
+def _sentences(provisions: DataFrame) -> DataFrame:
+    """(act_id, provision_id, sentence, digest) of every sentence, in lower case and with single spaces.
+    A full stop ends a sentence if a space or nothing follows."""
+    parts = F.split(F.lower(normalize_text("provision_text")), r"\.(?= |\z)")
+    found = provisions.select("act_id", "provision_id", F.explode(parts).alias("sentence"))
+    found = found.withColumn("sentence", F.trim("sentence")).where("sentence <> ''")
+    return found.withColumn("digest", F.unhex(F.sha2("sentence", 256)))
+
+
+def repeated_obligations(provisions: DataFrame, patterns=OBLIGATION_PATTERNS) -> DataFrame:
+    """Obligations that stand word for word in two acts or more: the sentence, how many acts
+    and provisions hold it, and which kinds of obligation it is.
+
+    Sentences are counted by their digests.  Only digests found in several acts fetch
+    their sentence, once each, and only these sentences are searched for obligations.
+    """
+    sentences = _sentences(provisions)
+    places = sentences.select("digest", "act_id", "provision_id").distinct()
+    by_act = places.groupBy("digest", "act_id").agg(F.count("*").alias("provisions"))
+    counts = by_act.groupBy("digest").agg(F.count("act_id").alias("acts"), F.sum("provisions").alias("provisions"))
+    texts = sentences.groupBy("digest").agg(F.first("sentence").alias("sentence"))
+    repeated = counts.where("acts > 1").join(texts, "digest")
+    flags = obligation_flag_columns("sentence", patterns)
+    review = flags.pop(REVIEW_FLAG)
+    kinds = F.array(*[F.when(flag, F.lit(name.removeprefix("candidate_"))) for name, flag in flags.items()])
+    return repeated.where(review).select("sentence", "acts", "provisions", F.sort_array(F.array_compact(kinds)).alias("kinds"))

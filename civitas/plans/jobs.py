@@ -28,6 +28,7 @@ from civitas.operators import history as hist
 from civitas.operators import indicators as ind
 from civitas.operators import legal, linkage, quality, reports
 from civitas.operators import registry as reg
+from civitas.operators import revisions, timeline
 from civitas.operators import territory as ter
 from civitas.operators.procedures import clean_procedures, conform_procedures
 from civitas.plans import refresh
@@ -291,6 +292,11 @@ def late_drop_report(spark: SparkSession, landed_dir: str) -> DataFrame:
     return hist.late_drops(read_landed(spark, landed_dir, "registry_rows"))
 
 
+def regional_trend(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Month by month, each region's bodies and their digital-address share."""
+    return timeline.regional_trend(registry_history(spark, landed_dir), regions(spark, landed_dir))
+
+
 def body_link_groups(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Authority codes linked by a shared tax code or digital address."""
     return linkage.body_link_groups(authorities(spark, landed_dir))
@@ -446,6 +452,12 @@ def indicator_refresh(spark: SparkSession, landed_dir: str, out_dir: str | None
     )
 
 
+def indicator_revisions(spark: SparkSession, landed_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the landed cubes into the kept table of current context values."""
+    releases = revisions.releases(context(spark, landed_dir), read_landed(spark, landed_dir, "cube_docs"))
+    return revisions.merge_releases(spark, releases, _out(spark, "indicator_revisions", out_dir))
+
+
 def select_series(spark: SparkSession, landed_dir: str) -> DataFrame:
     """The comparable context series to chart."""
     return ind.select_series(context(spark, landed_dir))
@@ -543,6 +555,16 @@ def conform_schema(spark: SparkSession, landed_dir: str) -> DataFrame:
     return conform_procedures(spark, _optional(spark, landed_dir, "procedure_rows"))
 
 
+def repeated_obligations(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Obligations repeated word for word in several acts."""
+    return legal.repeated_obligations(read_landed(spark, landed_dir, "provision_rows"))
+
+
+def legal_change_history(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Per act and year: provisions started, ended and in force."""
+    return timeline.legal_change_history(read_landed(spark, landed_dir, "provision_rows"))
+
+
 def procedure_clean(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Typed, deduplicated procedures."""
     return clean_procedures(read_landed(spark, landed_dir, "procedure_rows"))

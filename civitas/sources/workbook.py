@@ -1,25 +1,26 @@
 """Spreadsheet (XLSX) drops as one table of text cells.
 
 Workbooks are read by the executors: ``binaryFile`` lists and loads the
-files, and an Arrow-batched ``mapInPandas`` parses each workbook's first
-sheet with ``zipfile`` and ``ElementTree`` (no spreadsheet library needed).
-Files are spread over tasks, so a folder of many drops is read in parallel.
+files, and an Arrow-batched ``mapInPandas`` reads each workbook's first sheet row by
+row (no spreadsheet library needed), so that only the packed file, its shared texts and a
+block of rows are held at once.  Files are spread over tasks, so a folder of many drops is
+read in parallel.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import posixpath
 import re
 import sys
 import zipfile
-from urllib.parse import urlparse
 from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 # Tasks receive this module's functions by value, so executors need not have
@@ -32,6 +33,11 @@ _NS = {
 }
 _REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
+#: Number formats that spreadsheets know by number and that show a date or a time.
+_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+#: Parts of a format that are shown as they are, or only set a colour or a condition.
+_NOT_FORMAT = re.compile(r'"[^"]*"|\\.|_.|\*.|\[(?!h+\]|m+\]|s+\])[^\]]*\]', re.IGNORECASE)
+ROWS = 5_000
 
 
 class EmptyWorkbookError(ValueError):
@@ -69,87 +75,143 @@ def _first_sheet_path(zf: zipfile.ZipFile) -> str:
     raise ValueError("workbook has no first sheet")
 
 
-def sheet_rows(content: bytes) -> list[tuple[int, dict[int, str]]]:
+def _parts(file, tag: str) -> Iterator[ElementTree.Element]:
+    """The elements ``tag`` of an XML file one after another, each forgotten once it is read."""
+    events = ElementTree.iterparse(file, events=("start", "end"))
+    path = []
+    for event, node in events:
+        if event == "start":
+            path.append(node)
+            continue
+        path.pop()
+        if node.tag == f"{{{_NS['m']}}}{tag}":
+            yield node
+            if path:
+                path[-1].clear()
+
+
+def _date_styles(zf: zipfile.ZipFile) -> set[str]:
+    """The numbers of the cell styles that show a number as a date or time."""
+    if "xl/styles.xml" not in zf.namelist():
+        return set()
+    styles = ElementTree.fromstring(zf.read("xl/styles.xml"))
+    own = {f.get("numFmtId"): _NOT_FORMAT.sub("", f.get("formatCode", "")) for f in styles.iterfind("m:numFmts/m:numFmt", _NS)}
+    dates = {str(n) for n in _DATE_FORMATS}.difference(own)
+    dates |= {number for number, shown in own.items() if re.search("[dmyhs]", shown, re.IGNORECASE)}
+    return {str(i) for i, style in enumerate(styles.iterfind("m:cellXfs/m:xf", _NS)) if style.get("numFmtId") in dates}
+
+
+def date_text(serial: str, since_1904: bool = False) -> str:
+    """A date cell's number of days as ``YYYY-MM-DD HH:MM:SS``, to the second.  Spreadsheets
+    count 29 February 1900, which never was."""
+    seconds = round(float(serial) * 86_400)
+    first = dt.datetime(1904, 1, 1) if since_1904 else dt.datetime(1899, 12, 31 if seconds < 60 * 86_400 else 30)
+    return str(first + dt.timedelta(seconds=seconds))
+
+
+def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
     """(sheet row number, {column index: text}) of the first sheet; empty
     cells are absent.  A row or cell that doesn't say where it stands follows
-    the one before it."""
+    the one before it.  Dates read ``YYYY-MM-DD HH:MM:SS``, truth values ``True`` and ``False``."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         shared: list[str] = []
         if "xl/sharedStrings.xml" in zf.namelist():
-            sst = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in sst.findall("m:si", _NS)]
-        sheet = ElementTree.fromstring(zf.read(_first_sheet_path(zf)))
-    rows = []
-    row_no = 0
-    for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        row_no = int(row.get("r", row_no + 1))
-        cells: dict[int, str] = {}
-        column = -1
-        for c in row.findall("m:c", _NS):
-            ref = _CELL_REF.match(c.get("r", ""))
-            column = _column_index(ref.group(1)) if ref else column + 1
-            kind = c.get("t")
+            with zf.open("xl/sharedStrings.xml") as file:
+                shared = [_text(item) for item in _parts(file, "si")]
+        dates = _date_styles(zf)
+        settings = ElementTree.fromstring(zf.read("xl/workbook.xml")).find("m:workbookPr", _NS)
+        since_1904 = settings is not None and settings.get("date1904") in ("1", "true")
+
+        def text_of(cell) -> str | None:
+            kind = cell.get("t")
             if kind == "inlineStr":
-                value = _text(c)
-            else:
-                v = c.find("m:v", _NS)
-                if v is None or v.text is None:
-                    continue
-                value = shared[int(v.text)] if kind == "s" else v.text
-            if value != "":
-                cells[column] = value
-        rows.append((row_no, cells))
-    return rows
-
-
-def workbook_schema(columns: Sequence[str]) -> StructType:
-    return StructType(
-        [StructField("drop_file", StringType()), StructField("row_no", LongType())]
-        + [StructField(c, StringType()) for c in columns]
-    )
-
-
-def read_workbooks(spark: SparkSession, root: str, columns: Sequence[str]) -> DataFrame:
-    """Every ``*.xlsx`` under ``root`` as rows of text cells.
-
-    ``drop_file`` is the file's path relative to ``root``; ``row_no`` is the
-    sheet row (the header is row 1).  Cells are matched to ``columns`` by the
-    header text; empty cells are null, other text is kept exactly.  An empty
-    folder or a workbook without data rows fails.
-    """
+                return _text(cell)
+            value = cell.findtext("m:v", None, _NS)
+            if not value:
+                return None
+            if kind == "s":
+                return shared[int(value)]
+            if kind == "b":
+                return "True" if value == "1" else "False"
+            if kind in (None, "n") and cell.get("s") in dates:
+                return date_text(value, since_1904)
+            return _unescape(value) if kind == "str" else value
+
+        row_no = 0
+        with zf.open(_first_sheet_path(zf)) as file:
+            for row in _parts(file, "row"):
+                row_no = int(row.get("r", row_no + 1))
+                cells: dict[int, str] = {}
+                column = -1
+                for cell in row.iterfind("m:c", _NS):
+                    ref = _CELL_REF.match(cell.get("r", ""))
+                    column = _column_index(ref.group(1)) if ref else column + 1
+                    text = text_of(cell)
+                    if text:
+                        cells[column] = text
+                yield row_no, cells
+
+
+_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
+
+def path_below(root: str, path: Column) -> Column:
+    """A file's path relative to the folder ``root``, however either names the file system."""
+    folder = re.sub(_SCHEME, "", root).rstrip("/") + "/"
+    return F.substring(F.regexp_replace(path, _SCHEME, ""), F.lit(len(folder) + 1), F.length(path))
+
+
+def read_sheets(spark: SparkSession, root: str, columns: Sequence[str]) -> DataFrame:
+    """The rows of every ``*.xlsx`` under ``root``: path, sheet_row and the cells below the
+    headers ``columns`` as text, null where a cell is empty or a header absent.  A workbook without
+    data rows fails."""
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.xlsx")
         .option("recursiveFileLookup", "true")
         .load(root)
     )
-    if files.select("path").isEmpty():
-        raise EmptyWorkbookError(f"no workbooks under {root}")
-    prefix = (urlparse(root).path or root).rstrip("/") + "/"
     names = list(columns)
-    schema = workbook_schema(names)
+
+    def blocks(path: str, content: bytes) -> Iterator[pd.DataFrame]:
+        rows = sheet_rows(content)
+        _, header = next(rows, (0, {}))
+        position = {text: i for i, text in header.items()}
+        places = [position.get(name, -1) for name in names]
+        found, block = False, []
+        for row_no, cells in rows:
+            found = True
+            block.append((path, row_no, *[cells.get(i) for i in places]))
+            if len(block) == ROWS:
+                yield pd.DataFrame(block, columns=["path", "sheet_row", *names], dtype=object)
+                block = []
+        if not found:
+            raise EmptyWorkbookError(f"workbook without data rows: {path}")
+        if block:
+            yield pd.DataFrame(block, columns=["path", "sheet_row", *names], dtype=object)
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                rows = sheet_rows(bytes(content))
-                if len(rows) < 2:
-                    raise EmptyWorkbookError(f"workbook without data rows: {path}")
-                header = {i: h for i, h in rows[0][1].items()}
-                position = {h: i for i, h in header.items()}
-                local = path.split(":", 1)[-1]
-                local = re.sub(r"^/+", "/", local)
-                drop = local[len(prefix):] if local.startswith(prefix) else posixpath.basename(local)
-                out = {"drop_file": [], "row_no": []}
-                out.update({c: [] for c in names})
-                for row_no, cells in rows[1:]:
-                    out["drop_file"].append(drop)
-                    out["row_no"].append(row_no)
-                    for c in names:
-                        i = position.get(c)
-                        out[c].append(cells.get(i) if i is not None else None)
-                yield pd.DataFrame(out, columns=["drop_file", "row_no", *names])
-
-    return files.select("path", "content").mapInPandas(parse, schema).withColumn(
-        "row_no", F.col("row_no").cast("bigint")
+                yield from blocks(path, bytes(content))
+
+    schema = StructType(
+        [StructField("path", StringType()), StructField("sheet_row", LongType())]
+        + [StructField(name, StringType()) for name in names]
     )
+    return files.select("path", "content").mapInPandas(parse, schema)
+
+
+def read_workbooks(spark: SparkSession, root: str, columns: Sequence[str]) -> DataFrame:
+    """Every ``*.xlsx`` under ``root`` as rows of text cells.
+
+    ``drop_file`` is the file's path relative to ``root``; ``row_no`` is the
+    sheet row (the header is row 1).  Cells are matched to ``columns`` by the
+    header text; empty cells are null, other text is kept exactly.  An empty
+    folder or a workbook without data rows fails.
+    """
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true")
+    if listed.load(root).select("path").isEmpty():
+        raise EmptyWorkbookError(f"no workbooks under {root}")
+    rows = read_sheets(spark, root, columns)
+    return rows.select(path_below(root, F.col("path")).alias("drop_file"), F.col("sheet_row").alias("row_no"), *columns)

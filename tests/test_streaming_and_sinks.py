@@ -185,7 +185,7 @@ def test_workbook_cells_may_leave_out_where_they_stand(tmp_path):
         book.writestr("xl/workbook.xml", f"<workbook xmlns='{main}' xmlns:r='{office}'><sheets><sheet r:id='s'/></sheets></workbook>")
         book.writestr("xl/_rels/workbook.xml.rels", f"<Relationships xmlns='{package}'><Relationship Id='s' Target='s.xml'/></Relationships>")
         book.writestr("xl/s.xml", f"<worksheet xmlns='{main}'><sheetData>{sheet}</sheetData></worksheet>")
-    assert sheet_rows((tmp_path / "w.xlsx").read_bytes()) == [(1, {0: "a", 1: "b"}), (4, {0: "x", 3: "y", 4: "z"}), (5, {})]
+    assert list(sheet_rows((tmp_path / "w.xlsx").read_bytes())) == [(1, {0: "a", 1: "b"}), (4, {0: "x", 3: "y", 4: "z"}), (5, {})]
 
 
 def test_unreadable_updates_fail_and_missing_ones_are_empty(spark, tmp_path):

@@ -30,7 +30,7 @@ from civitas.operators import legal, linkage, quality, reports
 from civitas.operators import registry as reg
 from civitas.operators import revisions, timeline
 from civitas.operators import territory as ter
-from civitas.operators.procedures import clean_procedures, conform_procedures
+from civitas.operators.procedures import clean_procedures, conform_procedures, regional_procedures
 from civitas.plans import refresh
 from civitas.session import cut_lineage, work_dir
 from civitas.sources import cubes
@@ -496,6 +496,11 @@ def cube_labels(spark: SparkSession, landed_dir: str) -> DataFrame:
     return cubes.cube_labels(read_landed(spark, landed_dir, "cube_docs"))
 
 
+def cube_catalog(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Title, source, update date and fill of every valid cube document."""
+    return cubes.cube_catalog(read_landed(spark, landed_dir, "cube_docs"))
+
+
 def cube_ingest(spark: SparkSession, landed_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land cube documents as the long observations table, with quarantine."""
     return refresh.cube_ingest(
@@ -550,6 +555,18 @@ def table_scan(spark: SparkSession, landed_dir: str) -> DataFrame:
 # ------------------------------------------------------------- procedures
 
 
+def procedure_regional_comparisons(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Deadlines, fees and online completion per region and type of procedure."""
+    return regional_procedures(read_landed(spark, landed_dir, "procedure_rows"), regions(spark, landed_dir))
+
+
+def procedure_linkage(spark: SparkSession, landed_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the procedures linked to the current registry and to the law."""
+    procedures, acts, provisions = (read_landed(spark, landed_dir, t) for t in ("procedure_rows", "act_rows", "provision_rows"))
+    out = _out(spark, "procedure_linkage", out_dir)
+    return refresh.link_procedures(spark, procedures, current(spark, landed_dir), acts, provisions, out)
+
+
 def conform_schema(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Procedures in their fixed 22-column text schema."""
     return conform_procedures(spark, _optional(spark, landed_dir, "procedure_rows"))
@@ -626,6 +643,12 @@ def source_summary(spark: SparkSession, landed_dir: str) -> DataFrame:
     return cat.source_summary(read_landed(spark, landed_dir, "source_catalog"))
 
 
+def landing_reconciliation(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Downloads set against the data that landed, by path."""
+    tables = (read_landed(spark, landed_dir, t) for t in ("file_manifests", "registry_rows", "cube_docs"))
+    return cat.landing_reconciliation(*tables)
+
+
 def file_freshness(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Whether each landed path has a recent enough good copy."""
     return cat.file_freshness(read_landed(spark, landed_dir, "file_manifests"))
@@ -755,9 +778,8 @@ def quality_audit(spark: SparkSession, landed_dir: str, out_dir: str | None = No
     catalog = read_landed(spark, landed_dir, "source_catalog")
     refresh.indicator_refresh(spark, auth, observations(spark, landed_dir), catalog, out)
     refresh.comparison_refresh(spark, auth, regions(spark, landed_dir), out)
-    refresh.write_sorted(source_inventory(spark, landed_dir), f"{out}/source_inventory.parquet",
-                         schemas.SORT_KEYS["source_inventory"])
-    return refresh.quality_audit(spark, out, out)
+    inventory = refresh.audited_inventory(spark, source_inventory(spark, landed_dir), out)
+    return refresh.quality_audit(spark, out, out, inventory)
 
 
 def full_refresh(spark: SparkSession, landed_dir: str, out_dir: str | None = None) -> DataFrame:

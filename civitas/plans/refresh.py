@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from civitas import schemas
 from civitas.operators import catalog as cat
 from civitas.operators import indicators as ind, legal, quality, territory
+from civitas.operators import procedures as procs
 from civitas.operators.procedures import conform_procedures
 from civitas.operators.registry import (
     MissingColumnsError,
@@ -234,14 +235,23 @@ def source_inventory_refresh(
     )
 
 
-def quality_audit(spark: SparkSession, published_dir: str, out_dir: str) -> DataFrame:
-    """Audit the four published tables (read only) and write the report as
-    CSV sorted by severity, dataset and check.  Completes when checks fail
+def audited_inventory(spark: SparkSession, inventory: DataFrame, out_dir: str) -> str:
+    """Write the source inventory as it is for the audit, apart from the published one: statuses
+    that bar it from being published are for the audit to report."""
+    path = f"{out_dir}/audited_source_inventory.parquet"
+    write_sorted(inventory, path, schemas.SORT_KEYS["source_inventory"])
+    return path
+
+
+def quality_audit(spark: SparkSession, published_dir: str, out_dir: str, inventory_path: str) -> DataFrame:
+    """Audit the published tables and the inventory written for it (read only) and write the
+    report as CSV sorted by severity, dataset and check.  Completes when checks fail
     or a table is absent."""
     tables = {
         name: read_optional(spark, f"{published_dir}/{name}.parquet")
-        for name in ("source_inventory", "authorities", "bureaucracy_indicators", "territorial_comparisons")
+        for name in ("authorities", "bureaucracy_indicators", "territorial_comparisons")
     }
+    tables["source_inventory"] = read_optional(spark, inventory_path)
     report = quality.quality_report(
         spark,
         tables["source_inventory"],
@@ -297,11 +307,23 @@ def full_refresh(
         counts["source_inventory"] = source_inventory_refresh(spark, catalog, manifests, out_dir).count()
     except (InvalidStatusesError, MissingColumnsError):
         counts["source_inventory"] = None
-    counts["data_quality_report"] = quality_audit(spark, out_dir, out_dir).count()
+    inventory = audited_inventory(spark, cat.source_inventory(catalog, manifests), out_dir)
+    counts["data_quality_report"] = quality_audit(spark, out_dir, out_dir, inventory).count()
     rows = [(name, n is not None, n) for name, n in counts.items()]
     return spark.createDataFrame(rows, "table_name string, written boolean, row_count bigint")
 
 
+def link_procedures(
+    spark: SparkSession, procedures: DataFrame, current: DataFrame, acts: DataFrame, provisions: DataFrame, out_dir: str
+) -> DataFrame:
+    """Write the linked procedures, and those with issues once more as a quarantine."""
+    path = f"{out_dir}/linked_procedures.parquet"
+    write_sorted(procs.link_procedures(procedures, current, acts, provisions), path, ["procedure_id"])
+    linked = spark.read.parquet(path)
+    linked.where(F.size("issues") > 0).write.mode("overwrite").parquet(f"{out_dir}/procedure_quarantine.parquet")
+    return linked
+
+
 def export_by_region(spark: SparkSession, current: DataFrame, out_dir: str) -> DataFrame:
     """Write the current authorities as one folder per region code (null
     codes in a folder of their own), replacing any earlier export, and return

@@ -71,15 +71,16 @@ END
 """
 
 
-def _decoded(docs: DataFrame) -> DataFrame:
-    """Documents with their parsed header, dimensions and validation error.
+def _decoded(docs: DataFrame, *keep: str) -> DataFrame:
+    """Documents with their parsed header, dimensions and validation error, and
+    the columns ``keep`` as they are.
 
     Callers never filter on these derived columns: Catalyst would push such a
     filter below the projections and re-derive every header field from the
     raw payload inside it.  Invalid documents are skipped by generating no
     rows for them instead."""
-    staged = docs.select("doc_id", F.expr(_HEADER["_v"]).alias("_v"))
-    staged = staged.select("doc_id", *[F.expr(e).alias(k) for k, e in _PARTS.items()])
+    staged = docs.select("doc_id", *keep, F.expr(_HEADER["_v"]).alias("_v"))
+    staged = staged.select("doc_id", *keep, *[F.expr(e).alias(k) for k, e in _PARTS.items()])
     staged = staged.withColumn("_idx", F.expr(_INDEXES))
     staged = staged.withColumn("_dimensions", F.expr(_DIMENSIONS))
     return staged.withColumn("error", F.expr(_ERROR)).withColumn(
@@ -170,28 +171,54 @@ def cube_to_long(docs: DataFrame) -> DataFrame:
     return _long_columns(decoded.select("doc_id", F.inline(cells)))
 
 
-def cube_observations(docs: DataFrame) -> DataFrame:
-    """Cells that hold a numeric value.
-
-    Only the stored entries of ``value`` are visited (list positions, or map
-    keys that are canonical cell numbers inside the cube), so a sparse cube
-    never expands to its dense size.
-    """
-    decoded = _with_output_dimensions(_decoded(docs))
+def _stored_entries() -> str:
+    """SQL array of (c: cell, x: entry) of what ``value`` stores within the cube: list
+    positions, or map keys that are canonical cell numbers."""
     keep = (
         "e -> e.c IS NOT NULL AND e.c >= 0 AND e.c < _cells"
         " AND (e.k IS NULL OR cast(e.c AS string) = e.k)"
     )
     list_entries = "transform(_vlist, (x, i) -> struct(cast(i AS bigint) AS c, x AS x, cast(NULL AS string) AS k))"
     map_entries = "transform(map_entries(_vmap), e -> struct(try_cast(e.key AS bigint) AS c, e.value AS x, e.key AS k))"
-    entries = f"filter(coalesce({list_entries}, {map_entries}), {keep})"
+    return f"filter(coalesce({list_entries}, {map_entries}), {keep})"
+
+
+def cube_observations(docs: DataFrame) -> DataFrame:
+    """Cells that hold a numeric value.
+
+    Only the stored entries of ``value`` are visited, so a sparse cube
+    never expands to its dense size.
+    """
+    decoded = _with_output_dimensions(_decoded(docs))
     cells = F.expr(
         "CASE WHEN error IS NULL AND _cells IS NOT NULL THEN "
-        f"filter(transform({entries}, e -> {_cell_struct('e.c', 'e.x')}), r -> r.value IS NOT NULL) END"
+        f"filter(transform({_stored_entries()}, e -> {_cell_struct('e.c', 'e.x')}), r -> r.value IS NOT NULL) END"
     )
     return _long_columns(decoded.select("doc_id", F.inline(cells)))
 
 
+def cube_catalog(docs: DataFrame) -> DataFrame:
+    """One row per valid document: its title, source and update date as it states them, its
+    cells, how many hold a number, and the first and last period among those.
+
+    The figures come from the stored entries alone; no cell is built.  A member that is
+    absent or null is null, as are the periods of a cube without numbers or without ``time``.
+    """
+    decoded = _with_output_dimensions(_decoded(docs, "dataset_code", "retrieved_at"))
+    numbers = f"filter({_stored_entries()}, e -> ({_value_of('e.x')}) IS NOT NULL)"
+    time = "_out.time"
+    period = f"try_element_at({time}.codes, cast(pmod(e.c div {time}.stride, {time}.size) AS int) + 1)"
+    staged = decoded.withColumn("_numbers", F.expr(f"CASE WHEN error IS NULL AND _cells IS NOT NULL THEN {numbers} END"))
+    staged = staged.withColumn("_periods", F.expr(f"array_distinct(transform(_numbers, e -> {period}))"))
+    stated = [f"try_variant_get(try_element_at(_obj, '{name}'), '$', 'string') AS {name}" for name in ("label", "source", "updated")]
+    figures = [
+        "_cells AS cells", "cast(coalesce(size(_numbers), 0) AS bigint) AS observations",
+        "array_min(_periods) AS first_period", "array_max(_periods) AS last_period",
+    ]
+    row = F.expr(f"CASE WHEN error IS NULL THEN array(struct({', '.join(stated + figures)})) END")
+    return staged.select("doc_id", "dataset_code", "retrieved_at", F.inline(row))
+
+
 def cube_labels(docs: DataFrame) -> DataFrame:
     """Label of every category code of every dimension of valid documents
     (all dimensions named in ``id``), with its 0-based position."""

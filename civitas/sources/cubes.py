@@ -1,10 +1,9 @@
 """JSON-stat 2.0 cubes as long tables.
 
 A landed table holds one JSON-stat document per row (``doc_id``,
-``payload``).  Documents are parsed once into a ``VARIANT``; the per-document
-header (dimension codes, sizes, strides, labels) is decoded with higher-order
-functions, and cells are generated with ``explode`` -- all inside the JVM, so
-many documents go through one job and each task handles its own documents.
+``payload``).  Tasks read their own documents in blocks (see ``jsonstat``) and return
+cells in Arrow batches, so no document is too large for a row of cells or for a ``VARIANT``,
+and none is sent through a shuffle.
 
 Cell coordinates follow the JSON-stat row-major rule: dimensions in ``id``
 order, last fastest, so the code position in dimension *k* is
@@ -13,149 +12,73 @@ order, last fastest, so the code position in dimension *k* is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+import sys
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from civitas import schemas
-from civitas.functions.parsing import DECIMAL_TEXT
-
-# The decimal pattern as a SQL string literal (SQL literals consume one level
-# of backslashes).
-_DECIMAL_SQL = DECIMAL_TEXT.replace("\\", "\\\\")
-# Variant scalar types that count as JSON numbers.
-_NUMERIC = "^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
-
-_HEADER = {
-    "_v": "try_parse_json(payload)",
-}
-_PARTS = {
-    "_obj": "try_variant_get(_v, '$', 'map<string,variant>')",
-    "_ids": "try_variant_get(_v, '$.id', 'array<string>')",
-    "_sizes": "try_variant_get(_v, '$.size', 'array<bigint>')",
-    "_dims": "try_variant_get(_v, '$.dimension', 'map<string,variant>')",
-    "_vlist": "try_variant_get(_v, '$.value', 'array<variant>')",
-    "_vmap": "try_variant_get(_v, '$.value', 'map<string,variant>')",
-    "_slist": "try_variant_get(_v, '$.status', 'array<variant>')",
-    "_smap": "try_variant_get(_v, '$.status', 'map<string,variant>')",
-}
-# Per dimension of ``id``: its index as a list of codes or a code->position map.
-_INDEXES = """
-transform(_ids, d -> struct(
-  d as name,
-  try_variant_get(try_element_at(_dims, d), '$.category.index', 'array<string>') as ilist,
-  try_variant_get(try_element_at(_dims, d), '$.category.index', 'map<string,bigint>') as imap,
-  try_variant_get(try_element_at(_dims, d), '$.category.label', 'map<string,string>') as labels))
-"""
-# Codes ordered by position, the dimension size and its stride.
-_DIMENSIONS = """
-transform(_idx, (x, i) -> struct(
-  x.name as name,
-  coalesce(x.ilist,
-           transform(sort_array(transform(map_entries(x.imap), e -> struct(e.value as p, e.key as c))),
-                     y -> y.c)) as codes,
-  coalesce(x.labels, map()) as labels,
-  try_element_at(_sizes, i + 1) as size,
-  aggregate(slice(_sizes, i + 2, greatest(size(_sizes), 1)), cast(1 as bigint),
-            (a, s) -> try_multiply(a, s)) as stride))
-"""
-_ERROR = """
-CASE
-  WHEN _obj IS NULL THEN 'invalid_json'
-  WHEN _ids IS NULL OR size(_ids) = 0 OR _sizes IS NULL OR size(_sizes) = 0
-       OR _dims IS NULL OR size(_dims) = 0
-       OR exists(_ids, d -> d IS NULL OR NOT map_contains_key(_dims, d)) THEN 'no_dimensions'
-  WHEN size(_ids) != size(_sizes) THEN 'id_size_mismatch'
-  WHEN exists(_idx, x -> x.ilist IS NULL AND x.imap IS NULL) THEN 'unsupported_index'
-  WHEN exists(_dimensions, x -> x.size IS NULL OR size(x.codes) != x.size) THEN 'size_mismatch'
-  ELSE NULL
-END
-"""
+from civitas.sources.jsonstat import Cube
 
+# Tasks receive this module's functions by value, so executors need not have
+# the package installed to read documents.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def _decoded(docs: DataFrame, *keep: str) -> DataFrame:
-    """Documents with their parsed header, dimensions and validation error, and
-    the columns ``keep`` as they are.
-
-    Callers never filter on these derived columns: Catalyst would push such a
-    filter below the projections and re-derive every header field from the
-    raw payload inside it.  Invalid documents are skipped by generating no
-    rows for them instead."""
-    staged = docs.select("doc_id", *keep, F.expr(_HEADER["_v"]).alias("_v"))
-    staged = staged.select("doc_id", *keep, *[F.expr(e).alias(k) for k, e in _PARTS.items()])
-    staged = staged.withColumn("_idx", F.expr(_INDEXES))
-    staged = staged.withColumn("_dimensions", F.expr(_DIMENSIONS))
-    return staged.withColumn("error", F.expr(_ERROR)).withColumn(
-        "_cells", F.expr("aggregate(_sizes, cast(1 as bigint), (a, s) -> try_multiply(a, s))")
-    )
+
+def _per_document(docs: DataFrame, schema: StructType | str, columns_of: Callable[[Cube], Iterator[list]], *keep: str) -> DataFrame:
+    """``doc_id``, the columns ``keep`` and, for every block of columns that ``columns_of`` gives for a
+    document, the rows of that block."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    own = ["doc_id", *keep]
+    target = to_arrow_schema(schema)
+
+    def rows(batches):
+        for batch in batches:
+            for i, payload in enumerate(batch.column("payload")):
+                for columns in columns_of(Cube(payload.as_py())):
+                    repeated = [batch.column(c).take(pa.array(np.full(len(columns[0]), i))) for c in own]
+                    arrays = [c if isinstance(c, pa.Array) else pa.array(c) for c in [*repeated, *columns]]
+                    yield pa.RecordBatch.from_arrays([a.cast(f.type) for a, f in zip(arrays, target)], schema=target)
+
+    return docs.select(*own, "payload").mapInArrow(rows, schema)
 
 
 def cube_validate(docs: DataFrame) -> DataFrame:
     """Per document: ``valid`` and the first error that applies, in order
     ``invalid_json``, ``no_dimensions``, ``id_size_mismatch``,
     ``unsupported_index``, ``size_mismatch``."""
-    return _decoded(docs).select(
-        "doc_id", F.col("error").isNull().alias("valid"), "error"
-    )
-
-
-def _value_of(entry: str) -> str:
-    return f"""
-CASE
-  WHEN {entry} IS NULL OR is_variant_null({entry}) THEN NULL
-  WHEN schema_of_variant({entry}) RLIKE '{_NUMERIC}' THEN try_variant_get({entry}, '$', 'double')
-  WHEN schema_of_variant({entry}) = 'STRING'
-       AND trim(variant_get({entry}, '$', 'string')) RLIKE '{_DECIMAL_SQL}'
-    THEN try_cast(trim(variant_get({entry}, '$', 'string')) AS double)
-  ELSE NULL
-END"""
-
-
-def _status_of(entry: str) -> str:
-    return f"""
-CASE
-  WHEN {entry} IS NULL OR is_variant_null({entry}) THEN NULL
-  WHEN schema_of_variant({entry}) RLIKE '^(STRING|BOOLEAN)' OR schema_of_variant({entry}) RLIKE '{_NUMERIC}'
-    THEN try_variant_get({entry}, '$', 'string')
-  ELSE NULL
-END"""
-
-
-def _status_at(cell: str) -> str:
-    return f"coalesce(try_element_at(_slist, cast({cell} + 1 AS int)), try_element_at(_smap, cast({cell} AS string)))"
-
-
-def _value_at(cell: str) -> str:
-    return f"coalesce(try_element_at(_vlist, cast({cell} + 1 AS int)), try_element_at(_vmap, cast({cell} AS string)))"
-
-
-def _cell_struct(cell: str, value_entry: str) -> str:
-    """SQL struct of one output cell: codes, labels, value and status.  It is
-    built inside the document's own row (higher-order functions over the
-    document's arrays), so no per-cell row ever carries the whole document."""
-    fields = [f"{cell} AS cell"]
-    for d in schemas.CUBE_DIMENSIONS:
-        dim = f"_out.{d}"
-        code = f"try_element_at({dim}.codes, cast(pmod({cell} div {dim}.stride, {dim}.size) AS int) + 1)"
-        fields.append(f"{code} AS {d}")
-        fields.append(f"coalesce(try_element_at({dim}.labels, {code}), {code}) AS {d}_label")
-    fields.append(f"{_value_of(value_entry)} AS value")
-    fields.append(f"{_status_of(_status_at(cell))} AS status")
-    return "struct(" + ", ".join(fields) + ")"
-
-
-def _with_output_dimensions(valid: DataFrame) -> DataFrame:
-    """One struct per output dimension (codes, labels, size, stride), looked
-    up once per document instead of once per cell."""
-    out = F.struct(
-        *[
-            F.expr(f"try_element_at(filter(_dimensions, x -> x.name = '{d}'), 1)").alias(d)
-            for d in schemas.CUBE_DIMENSIONS
-        ]
-    )
-    return valid.withColumn("_out", out)
-
-
-def _long_columns(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.CUBE_LONG.fields])
+    found = lambda cube: [[[cube.error is None], pa.array([cube.error], pa.string())]]
+    return _per_document(docs, "doc_id bigint, valid boolean, error string", found)
+
+
+def _long(blocks: str, numbers_only: bool):
+    dimensions = list(schemas.CUBE_DIMENSIONS)
+
+    def columns(cube: Cube):
+        if cube.error:
+            return
+        statuses = cube.statuses()
+        for cells, numbers in getattr(cube, blocks)():
+            if numbers_only and numbers.null_count:
+                known = numbers.is_valid()
+                cells, numbers = cells[known.to_numpy(zero_copy_only=False)], numbers.filter(known)
+            out = [pa.array(cells)]
+            for name in dimensions:
+                places = cube.places(name, cells)
+                if places is None:
+                    out += [pa.nulls(len(cells), pa.string())] * 2
+                else:
+                    k, places = cube.names.index(name), pa.array(places)
+                    out += [cube.codes[k].take(places), cube.labels[k].take(places)]
+            yield [*out, numbers, statuses(cells)]
+
+    return columns
 
 
 def cube_to_long(docs: DataFrame) -> DataFrame:
@@ -163,24 +86,7 @@ def cube_to_long(docs: DataFrame) -> DataFrame:
     labels (falling back to codes), value and status.  Dense lists and sparse
     maps of the same cube give the same rows; entries beyond the cube are
     ignored."""
-    decoded = _with_output_dimensions(_decoded(docs))
-    cells = F.expr(
-        "CASE WHEN error IS NULL AND _cells > 0 THEN "
-        f"transform(sequence(cast(0 AS bigint), _cells - 1), c -> {_cell_struct('c', _value_at('c'))}) END"
-    )
-    return _long_columns(decoded.select("doc_id", F.inline(cells)))
-
-
-def _stored_entries() -> str:
-    """SQL array of (c: cell, x: entry) of what ``value`` stores within the cube: list
-    positions, or map keys that are canonical cell numbers."""
-    keep = (
-        "e -> e.c IS NOT NULL AND e.c >= 0 AND e.c < _cells"
-        " AND (e.k IS NULL OR cast(e.c AS string) = e.k)"
-    )
-    list_entries = "transform(_vlist, (x, i) -> struct(cast(i AS bigint) AS c, x AS x, cast(NULL AS string) AS k))"
-    map_entries = "transform(map_entries(_vmap), e -> struct(try_cast(e.key AS bigint) AS c, e.value AS x, e.key AS k))"
-    return f"filter(coalesce({list_entries}, {map_entries}), {keep})"
+    return _per_document(docs, schemas.CUBE_LONG, _long("all_cells", False))
 
 
 def cube_observations(docs: DataFrame) -> DataFrame:
@@ -189,58 +95,55 @@ def cube_observations(docs: DataFrame) -> DataFrame:
     Only the stored entries of ``value`` are visited, so a sparse cube
     never expands to its dense size.
     """
-    decoded = _with_output_dimensions(_decoded(docs))
-    cells = F.expr(
-        "CASE WHEN error IS NULL AND _cells IS NOT NULL THEN "
-        f"filter(transform({_stored_entries()}, e -> {_cell_struct('e.c', 'e.x')}), r -> r.value IS NOT NULL) END"
-    )
-    return _long_columns(decoded.select("doc_id", F.inline(cells)))
+    return _per_document(docs, schemas.CUBE_LONG, _long("stored", True))
+
+
+def _catalogued(cube: Cube):
+    if cube.error:
+        return
+    stated = [cube.header.get(name) for name in ("label", "source", "updated")]
+    observations, first, last = 0, None, None
+    for cells, numbers in cube.stored():
+        cells = cells[numbers.is_valid().to_numpy(zero_copy_only=False)]
+        observations += len(cells)
+        places = cube.places("time", cells)
+        if places is not None and len(places):
+            found = cube.codes[cube.names.index("time")].take(pa.array(np.unique(places))).to_pylist()
+            found += [x for x in (first, last) if x is not None]
+            first, last = min(found), max(found)
+    yield [pa.array([x], pa.string()) for x in stated] + [[cube.cells], [observations]] + [
+        pa.array([x], pa.string()) for x in (first, last)
+    ]
 
 
 def cube_catalog(docs: DataFrame) -> DataFrame:
     """One row per valid document: its title, source and update date as it states them, its
     cells, how many hold a number, and the first and last period among those.
 
-    The figures come from the stored entries alone; no cell is built.  A member that is
+    The figures come from the stored entries alone.  A member that is
     absent or null is null, as are the periods of a cube without numbers or without ``time``.
     """
-    decoded = _with_output_dimensions(_decoded(docs, "dataset_code", "retrieved_at"))
-    numbers = f"filter({_stored_entries()}, e -> ({_value_of('e.x')}) IS NOT NULL)"
-    time = "_out.time"
-    period = f"try_element_at({time}.codes, cast(pmod(e.c div {time}.stride, {time}.size) AS int) + 1)"
-    staged = decoded.withColumn("_numbers", F.expr(f"CASE WHEN error IS NULL AND _cells IS NOT NULL THEN {numbers} END"))
-    staged = staged.withColumn("_periods", F.expr(f"array_distinct(transform(_numbers, e -> {period}))"))
-    stated = [f"try_variant_get(try_element_at(_obj, '{name}'), '$', 'string') AS {name}" for name in ("label", "source", "updated")]
-    figures = [
-        "_cells AS cells", "cast(coalesce(size(_numbers), 0) AS bigint) AS observations",
-        "array_min(_periods) AS first_period", "array_max(_periods) AS last_period",
-    ]
-    row = F.expr(f"CASE WHEN error IS NULL THEN array(struct({', '.join(stated + figures)})) END")
-    return staged.select("doc_id", "dataset_code", "retrieved_at", F.inline(row))
+    schema = (
+        "doc_id bigint, dataset_code string, retrieved_at timestamp, label string, source string, updated string, "
+        "cells bigint, observations bigint, first_period string, last_period string"
+    )
+    return _per_document(docs, schema, _catalogued, "dataset_code", "retrieved_at")
+
+
+def _labelled(cube: Cube):
+    if cube.error:
+        return
+    for name, codes, labels in zip(cube.names, cube.codes, cube.labels):
+        yield [pa.array([name] * len(codes), pa.string()), codes, np.arange(len(codes)), labels]
 
 
 def cube_labels(docs: DataFrame) -> DataFrame:
     """Label of every category code of every dimension of valid documents
     (all dimensions named in ``id``), with its 0-based position."""
-    dims = _decoded(docs).select(
-        "doc_id", F.explode(F.when(F.col("error").isNull(), F.col("_dimensions"))).alias("d")
-    )
-    codes = dims.select(
-        "doc_id",
-        F.col("d.name").alias("dimension"),
-        F.col("d.labels").alias("_labels"),
-        F.posexplode("d.codes").alias("position", "code"),
-    )
-    return codes.select(
-        "doc_id",
-        "dimension",
-        "code",
-        F.col("position").cast("bigint").alias("position"),
-        F.coalesce(F.expr("try_element_at(_labels, code)"), F.col("code")).alias("label"),
-    )
+    return _per_document(docs, "doc_id bigint, dimension string, code string, position bigint, label string", _labelled)
 
 
 def quarantine(docs: DataFrame) -> DataFrame:
     """Rejected documents with their error."""
-    rejected = F.when(F.col("error").isNotNull(), F.array(F.struct(F.col("error").alias("error"))))
-    return _decoded(docs).select("doc_id", F.inline(rejected))
+    found = lambda cube: [[[cube.error]]] if cube.error else []
+    return _per_document(docs, "doc_id bigint, error string", found)

@@ -25,24 +25,54 @@ from civitas.llm.texts import text_bytes, word_hashes, word_spans
 PIECES = 4096
 GAP = 16
 REMEMBERED = 2_000_000
+#: Words that the tokenizer gets at once, and a word that stands between them.
+TOGETHER = 30
+MARK = "\x01"
+#: Punctuation that most tokenizers part from letters.
+STOPS = ".,;:!?"
+KINDS = np.zeros(256, np.uint8)
+KINDS[[*range(65, 91), *range(97, 123)]] = 1
+KINDS[list(STOPS.encode())] = 2
 
 
 class WordIds:
-    """The ids of every distinct word seen so far, found by the word's 64-bit hash."""
+    """The ids of every distinct word seen so far, found by the word's 64-bit hash.
+
+    If the tokenizer parts stops from letters, they count as words of their own, so that
+    a word has to be encoded only once whatever stands behind it.
+    """
 
     def __init__(self, path: str):
         self.encode = word_tokenizer(path)
+        self.mark = np.frombuffer(self.encode([MARK])[0], "<u4")
+        word, *stops = self.encode(["ab", *STOPS])
+        self.parted = self.encode([f"ab{stop}ab" for stop in STOPS]) == [word + stop + word for stop in stops]
         self.forget()
 
     def forget(self) -> None:
         self.known, self.slots = np.empty(0, np.uint64), np.empty(0, np.int64)
-        self.ids, self.starts = [np.empty(0, "<u4")], np.zeros(1, np.int64)
+        self.ids, self.starts = np.empty(0, "<u4"), np.zeros(1, np.int64)
+
+    def encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each has.
+
+        Words go to the tokenizer by the line, which costs far less than one by one.  If the
+        ids don't show where each word of the lines ends, each is encoded by itself.
+        """
+        lines = [f" {MARK} ".join([*words[i : i + TOGETHER], ""]) for i in range(0, len(words), TOGETHER)]
+        if len(self.mark) == 1 and sum(line.count(MARK) for line in lines) == len(words):
+            ids = np.frombuffer(b"".join(self.encode(lines)), "<u4")
+            marks = np.flatnonzero(ids == self.mark)
+            if len(marks) == len(words):
+                return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
+        found = self.encode(words)
+        return np.frombuffer(b"".join(found), "<u4"), np.array([len(x) // 4 for x in found])
 
     def learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
-        ids = [np.frombuffer(x, "<u4") for x in self.encode([w.decode() for w in words])]
-        slots = len(self.starts) - 1 + np.arange(len(ids))
-        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum([len(x) for x in ids]))
-        self.ids = [np.concatenate([*self.ids, *ids])]
+        ids, sizes = self.encoded([w.decode() for w in words])
+        slots = len(self.starts) - 1 + np.arange(len(words))
+        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(sizes))
+        self.ids = np.append(self.ids, ids)
         known, slots = np.append(self.known, hashes), np.append(self.slots, slots)
         order = np.argsort(known, kind="stable")
         self.known, self.slots = known[order], slots[order]
@@ -51,6 +81,11 @@ class WordIds:
         """The ids of all texts in a row, each text's followed by ``end``, and where each text ends."""
         data, offsets = text_bytes(column)
         starts, ends = word_spans(data, offsets)
+        if self.parted:
+            kind = KINDS[data]
+            cuts = np.flatnonzero(kind[1:] * kind[:-1] == 2) + 1
+            cuts = cuts[~np.isin(cuts, offsets)]
+            starts, ends = np.sort(np.append(starts, cuts)), np.sort(np.append(ends, cuts))
         hashes, first, word = np.unique(word_hashes(data, starts, ends, lower=False), return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED:
             self.forget()
@@ -60,7 +95,7 @@ class WordIds:
         slot = self.slots[np.searchsorted(self.known, hashes)][word]
         low, sizes = self.starts[slot], self.starts[slot + 1] - self.starts[slot]
         before = np.append(0, np.cumsum(sizes))
-        ids = self.ids[0][np.repeat(low - before[:-1], sizes) + np.arange(before[-1])]
+        ids = self.ids[np.repeat(low - before[:-1], sizes) + np.arange(before[-1])]
         behind = before[np.searchsorted(starts, offsets[1:])]
         return np.insert(ids, behind, end).astype("<u4"), behind + np.arange(1, len(behind) + 1)
 

@@ -103,17 +103,18 @@ def windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def train(labelled: DataFrame) -> dict:
     """Train on the columns ``text`` and ``lang``; rows with a null are left out.
 
-    The rows are those with the smallest hashes of their text, about ``PER_LANGUAGE`` of
-    each language.  Returns the languages and the network's weights."""
+    The rows are those with the smallest hashes of their text, about ``PER_LANGUAGE`` different texts of
+    each language, however often one is repeated.  Returns the languages and the network's weights."""
     rows = labelled.where("text <> '' and lang is not null").select("text", "lang")
-    counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    texts = F.approx_count_distinct(F.xxhash64("text")).alias("texts")
+    counts = {r.lang: max(1, r.texts) for r in rows.groupBy("lang").agg(texts).collect()}
     names = sorted(counts)
     model = {"names": names}
     if len(names) < 2:
         return model
     share = F.create_map(*(F.lit(x) for n in names for x in (n, min(1.0, PER_LANGUAGE / counts[n]))))
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)
-    sample = rows.where(drawn).orderBy(F.xxhash64("text")).limit(2 * PER_LANGUAGE * len(names)).collect()
+    sample = rows.where(drawn).distinct().orderBy(F.xxhash64("text")).limit(2 * PER_LANGUAGE * len(names)).collect()
     data, offsets = text_bytes(pa.array([r.text for r in sample], pa.string()))
     codes, counts = windows(data, offsets)
     truth = np.repeat([names.index(r.lang) for r in sample], counts)

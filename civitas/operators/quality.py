@@ -370,3 +370,44 @@ def failed_checks(report: DataFrame) -> DataFrame:
     """Report rows that need attention: every status other than ``pass``
     (warnings included; a null status is kept too)."""
     return report.where(~F.col("check_status").eqNullSafe(F.lit("pass")))
+
+
+DROP_FIELDS = ("authority_code", "authority_type", "municipality_code", "website", "digital_address", "source_url")
+
+
+def _repeated(rows: DataFrame, key: str, *fields: str) -> DataFrame:
+    """Per drop: its rows, those that share their ``key`` with another one, and nulls in ``fields``."""
+    nulls = [F.count_if(F.col(c).isNull()).alias(c) for c in fields]
+    keys = rows.groupBy("drop_file", key).agg(F.count("*").alias("n"), *nulls)
+    shared = F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias(f"repeated_{key}")
+    return keys.groupBy("drop_file").agg(F.sum("n").alias("total_rows"), shared, *[F.sum(c).alias(c) for c in fields])
+
+
+def quality_by_drop(authorities: DataFrame, registry_rows: DataFrame, most_missing: float = 0.2) -> DataFrame:
+    """Missing-value and duplicate checks of each registry drop by itself, to hold back a bad one
+    before it is merged.
+
+    ``authorities`` are the cleaned ``registry_rows``.  Rows are first counted per drop and key, so
+    neither a large drop nor a code repeated many times gathers in one task, and the
+    cleaned rows are read once.
+    """
+    counts = _repeated(authorities, "authority_id", *DROP_FIELDS)
+    counts = counts.join(_repeated(registry_rows, "row_no").drop("total_rows"), "drop_file")
+    checks = [("authorities", f"missing_{c}", F.col(c), "warn") for c in DROP_FIELDS] + [
+        ("authorities", "duplicate_keys", F.col("repeated_authority_id"), "fail"),
+        ("registry_rows", "duplicate_keys", F.col("repeated_row_no"), "fail"),
+    ]
+    rows = F.array(
+        *[
+            F.struct(F.lit(dataset).alias("dataset_name"), F.lit(name).alias("check_name"), n.alias("affected_rows"), F.lit(bad).alias("bad"))
+            for dataset, name, n, bad in checks
+        ]
+    )
+    found = counts.select("drop_file", "total_rows", F.inline(rows))
+    share = safe_share("affected_rows", "total_rows")
+    passed = F.when(F.col("bad") == "warn", share <= most_missing).otherwise(F.col("affected_rows") == 0)
+    return found.select(
+        "drop_file", "dataset_name", "check_name", F.when(passed, "pass").otherwise(F.col("bad")).alias("check_status"),
+        "affected_rows", "total_rows", share.alias("affected_share"),
+        F.when(passed, "info").when(F.col("bad") == "warn", "warning").otherwise("error").alias("severity"),
+    )

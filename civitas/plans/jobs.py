@@ -768,6 +768,11 @@ def failed_checks(spark: SparkSession, landed_dir: str) -> DataFrame:
     return quality.failed_checks(quality_report(spark, landed_dir))
 
 
+def registry_quality_by_drop(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Missing-value and duplicate checks of each registry drop."""
+    return quality.quality_by_drop(authorities(spark, landed_dir), read_landed(spark, landed_dir, "registry_rows"))
+
+
 def quality_audit(spark: SparkSession, landed_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the four audited tables, then audit the written tables and
     write the report.  The inventory is published here without the status

@@ -130,3 +130,21 @@ def test_reports_over_regional_comparisons(spark, landed):
         jobs.regional_ranking(spark, landed),
         [(i, r.territorial_code, r.territorial_name, r.value * 100, r.observation_count, r.quality_flag) for i, r in enumerate(ranked, 1)],
     )
+
+
+def test_each_drop_is_checked_by_itself(spark, landed, clean):
+    drops, expected = defaultdict(list), []
+    for r in clean:
+        drops[r.drop_file].append(r)
+    for drop, rows in drops.items():
+        def check(dataset, name, n, bad, severity, allowed):
+            passed = n / len(rows) <= allowed
+            status = ("pass", "info") if passed else (bad, severity)
+            expected.append((drop, dataset, name, status[0], n, len(rows), n / len(rows), status[1]))
+
+        for field in ("authority_code", "authority_type", "municipality_code", "website", "digital_address", "source_url"):
+            check("authorities", f"missing_{field}", sum(r[field] is None for r in rows), "warn", "warning", 0.2)
+        for dataset, key in (("authorities", "authority_id"), ("registry_rows", "row_no")):
+            counts = Counter(r[key] for r in rows)
+            check(dataset, "duplicate_keys", sum(n for n in counts.values() if n > 1), "fail", "error", 0)
+    same_rows(jobs.registry_quality_by_drop(spark, landed), expected)

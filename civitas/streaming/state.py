@@ -9,7 +9,7 @@ Spark's commit protocol makes each version appear atomically (``_SUCCESS``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructField, StructType
 
 from civitas import schemas
@@ -69,7 +69,8 @@ def upsert_authorities(
     """Merge one batch of cleaned registry rows into the current authorities
     table kept under ``state_dir`` and return the new current table.
 
-    Rows without an authority code go to ``quarantine/batch=<id>``.  Late
+    Rows without an authority code go to ``quarantine/batch=<id>``, unless an earlier batch
+    has brought them there.  Late
     drops never replace a newer version (the merge keeps the greatest extract
     time per code), exact repeats and replays change nothing.
     """
@@ -84,6 +85,10 @@ def upsert_authorities(
     # The batch feeds the quarantine, the ledger and the merge: clean it once.
     batch_clean = cut_lineage(batch_clean)
     _, unkeyed = hist.split_unkeyed(batch_clean)
+    fs, quarantine, _ = _fs(spark, f"{state_dir}/quarantine")
+    if fs.exists(quarantine):
+        earlier = spark.read.parquet(f"{state_dir}/quarantine").where(F.col("batch") < batch_id)
+        unkeyed = unkeyed.join(earlier.select("drop_file", "row_no").distinct(), ["drop_file", "row_no"], "left_anti")
     unkeyed.write.mode("overwrite").parquet(f"{state_dir}/quarantine/batch={batch_id:012d}")
     new_current, new_ledger = hist.merge_current(current, ledger, batch_clean)
     new_ledger.write.mode("overwrite").parquet(version_path(ledger_dir, batch_id))

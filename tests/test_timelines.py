@@ -196,3 +196,11 @@ def test_late_drops_match_all_pairs(spark, seed):
     found = history.late_drops(spark.createDataFrame([(f, *t) for f, t in drops.items()], "drop_file string, extracted_at timestamp, retrieved_at timestamp"))
     expected = {f: sum(x > e and y < r for x, y in drops.values()) for f, (e, r) in drops.items()}
     assert {r.drop_file: r.overtaken_by for r in found.collect()} == {f: n for f, n in expected.items() if n}
+
+
+def test_merging_the_same_drops_again_quarantines_nothing_more(spark, odd, tmp_path):
+    sizes = []
+    for _ in range(3):
+        current = jobs.registry_upsert(spark, odd, str(tmp_path))
+        sizes.append((current.count(), spark.read.parquet(f"{tmp_path}/quarantine").count()))
+    assert sizes[0][1] > 0 and sizes == sizes[:1] * 3

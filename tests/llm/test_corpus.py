@@ -323,6 +323,11 @@ def test_all_similar_lines_are_found(spark):
     assert len(set(group)) <= 40
 
 
+def test_word_pairs_of_all_lines_are_counted(spark):
+    rows = spark.range(50_000).selectExpr("xxhash64(id) as node", "concat('w', id, ' ', repeat('x', 2000)) as plain")
+    assert max(lines._ranks(rows)) == int(1 + 2 * np.log2(50_000))
+
+
 def test_numbers_and_vowel_signs_tell_lines_apart(spark):
     rows = [
         "north 12 east 3.5 south 7 west 40", "north 13 east 35 south 8 west 41", "north 12 east 3.5 south 7 west 40",

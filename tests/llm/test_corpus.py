@@ -224,6 +224,14 @@ def test_leaks_are_found_and_clean_texts_left(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(100, "2"), (101, "3"), (103, "0")}
 
 
+def test_all_documents_shape_the_space_of_passages(spark, monkeypatch):
+    fitted, fit = [], leaks.latent_space
+    monkeypatch.setattr(leaks, "latent_space", lambda docs, *rest: fitted.append(docs.count()) or fit(docs, *rest))
+    docs = spark.range(7000).select(F.col("id").alias("doc_id"), F.concat(F.lit("one two w"), F.col("id") % 90).alias("text"))
+    benchmark = spark.createDataFrame([(1, "w1 w2 w3 w4 w5 one")], "item_id long, text string")
+    assert leaks.find_leaks(docs, benchmark).count() == 0 and fitted == [7000]
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     # All people, numbers and addresses here are made up for the test.
     rows = [(i, f"Write to user{i}@mail.example.com or call +1 (743) 555-{i:04}, from 10.1.2.{i}.") for i in range(40)]

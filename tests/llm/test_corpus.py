@@ -5,6 +5,7 @@ import hashlib
 import math
 import os
 import random
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from civitas.llm import codec, languages, leaks, likelihood, lines, near_copies, privacy, quality, repeats
+from civitas.session import cut_lineage
 
 WORDS = "ash birch cedar elm fir hazel larch maple oak pine rowan spruce willow yew alder beech".split()
 SCHEMA = "doc_id long, text string, lang string, source string, score double, n long"
@@ -336,6 +338,18 @@ def test_word_pairs_of_all_lines_are_counted(spark):
     assert max(lines._ranks(rows)) == int(1 + 2 * np.log2(50_000))
 
 
+def test_a_checkpoint_leaves_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {f for f in map(str, disk.getAllFiles().mkString("\n").split("\n")) if "/shuffle_" in f}
+    before = shuffled()
+    counts = cut_lineage(spark.range(1000).groupBy(F.xxhash64("id").alias("key")).count())
+    end = time.monotonic() + 10
+    while shuffled() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert counts.count() == 1000
+
+
 def test_numbers_and_vowel_signs_tell_lines_apart(spark):
     rows = [
         "north 12 east 3.5 south 7 west 40", "north 13 east 35 south 8 west 41", "north 12 east 3.5 south 7 west 40",

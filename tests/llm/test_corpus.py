@@ -338,6 +338,16 @@ def test_word_pairs_of_all_lines_are_counted(spark):
     assert max(lines._ranks(rows)) == int(1 + 2 * np.log2(50_000))
 
 
+def test_many_copies_of_a_line_are_written_without_their_text(spark):
+    line = prose(8, 60)
+    docs = spark.range(2000).selectExpr("id as doc_id", f"'{line}\nMenu' as text")
+    found = lines._texts_once(lines._lines(docs))
+    texts = found.groupBy("long").agg(F.count("*").alias("n"), F.count("plain").alias("n_texts"))
+    texts = {r.long: (r.n, r.n_texts) for r in texts.collect()}
+    assert texts[False] == (2000, 0) and texts[True][0] == 2000 and 1 <= texts[True][1] <= lines.COPIES
+    assert lines.remove_repeated_lines(docs).where("n_removed = 2").count() == 1999
+
+
 def test_a_checkpoint_leaves_no_shuffle_files(spark):
     disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     shuffled = lambda: {f for f in map(str, disk.getAllFiles().mkString("\n").split("\n")) if "/shuffle_" in f}

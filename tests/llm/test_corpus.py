@@ -49,6 +49,18 @@ def texts_of(docs):
     return {r.doc_id: r.text or "" for r in docs.collect()}
 
 
+@pytest.mark.parametrize("sign", [1, -1])
+def test_a_repeat_leaves_its_task_as_one_span(sign):
+    text, ids = prose(7, 60), list(range(9))
+    batch = pa.RecordBatch.from_pydict({"doc_id": ids, "text": [text] * 9})
+    anchors = pa.Table.from_batches(repeats._anchor_rows(100)([batch])).to_pylist()
+    places = [[sign * r["place"] for r in anchors if r["doc_id"] == i] for i in ids]
+    marked = batch.append_column("places", pa.array(places))
+    rows = pa.Table.from_batches(repeats._run_rows(100, 8)([marked])).to_pylist()
+    spans = [(r["doc_id"], r["start"], r["windows"]) for r in rows if r["shared"] is None]
+    assert sorted(spans) == [(i, 0, len(text) - 99) for i in ids[1:]]
+
+
 @pytest.mark.parametrize("hot", [2, 20_000])
 def test_repeats_match_a_set_of_all_windows(docs, hot):
     seen, expected = set(), {}

@@ -145,6 +145,12 @@ def clean_registry_columns(
     )
 
 
+def rows_without_code(raw: DataFrame) -> DataFrame:
+    """The raw rows that have no authority code once they are cleaned."""
+    df = normalize_registry_headers(raw)
+    return df.where(normalize_text("codice_ipa").isNull())
+
+
 def clean_registry(
     raw: DataFrame, catalog: DataFrame, source_id: str = REGISTRY_SOURCE_ID
 ) -> DataFrame:

@@ -25,7 +25,7 @@ from civitas import schemas
 from civitas.functions.flags import flag_names
 from civitas.functions.parsing import parse_iso_instant, utc_month
 from civitas.operators import legal
-from civitas.operators.registry import clean_registry_columns
+from civitas.operators.registry import clean_registry_columns, rows_without_code
 from civitas.sources import cubes
 from civitas.streaming import state
 
@@ -116,8 +116,10 @@ def registry_stream_upsert(
         .trigger(availableNow=True)
         .start()
     )
+    # Few rows lack a code: they are found first, so that not every row is cleaned again.
+    unkeyed = clean_registry_columns(rows_without_code(stream), catalog)
     run(
-        clean.where(F.col("authority_code").isNull())
+        unkeyed.where(F.col("authority_code").isNull())
         .writeStream.format("parquet")
         .option("path", f"{state_dir}/quarantine")
         .option("checkpointLocation", f"{checkpoint_dir}/quarantine")

@@ -37,6 +37,16 @@ def test_clean_registry_keeps_every_row_and_has_no_shuffle(spark, sf001):
     assert "BatchEvalPython" not in plan
 
 
+def test_rows_without_code_are_those_that_cleaning_leaves_without_one(spark, landed):
+    raw = spark.read.parquet(f"{landed}/registry_rows.parquet")
+    blank = raw.limit(3).withColumn("codice_ipa", F.lit(" \u00a0 "))
+    raw, catalog = raw.union(blank), spark.read.parquet(f"{landed}/source_catalog.parquet")
+    clean = lambda rows: reg.clean_registry_columns(rows, catalog).where("authority_code is null")
+    found, expected = reg.rows_without_code(raw), clean(raw)
+    assert found.count() == expected.count() >= 3
+    assert Counter(map(tuple, clean(found).collect())) == Counter(map(tuple, expected.collect()))
+
+
 def test_regional_comparisons_match_brute_force(spark, landed):
     url = _url(landed)
     clean = [brute.clean_row(r, url) for r in _raw(landed)]

@@ -345,6 +345,12 @@ def test_all_similar_lines_are_found(spark):
     assert len(set(group)) <= 40
 
 
+def test_plans_do_not_spell_out_how_common_word_pairs_are(spark, docs):
+    found = lines._lines(docs).where("plain <> ''")
+    plan = lines._members(found, 0.8)._jdf.queryExecution().toString()
+    assert len(plan) < 100_000, len(plan)
+
+
 def test_word_pairs_of_all_lines_are_counted(spark):
     rows = spark.range(50_000).selectExpr("xxhash64(id) as node", "concat('w', id, ' ', repeat('x', 2000)) as plain")
     assert max(lines._ranks(rows)) == int(1 + 2 * np.log2(50_000))
